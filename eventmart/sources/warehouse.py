@@ -34,20 +34,23 @@ from eventmart.session import configure, shared_root
 FACTS = "events"
 DAY = T.StructField("created_on", T.DateType())
 
+
+
+def _log(key: str, period: str, period_type: T.DataType, measure: str) -> T.StructType:
+    return T.StructType([T.StructField(key, T.LongType()), T.StructField(period, period_type),
+                         T.StructField(measure, T.LongType())])
+
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "events": T.StructType(schemas.EVENTS.fields + [DAY]),
     "users": schemas.USERS,
     "repos": schemas.REPOS,
     "orgs": schemas.ORGS,
     "type_log": schemas.TYPE_LOG,
-    "top_repos_daily_log": T.StructType.fromDDL(
-        "repo_id bigint, created_on date, cnt_event_repo bigint"),
-    "top_users_daily_log": T.StructType.fromDDL(
-        "actor_id bigint, created_on date, cnt_event_user bigint"),
-    "top_repos_monthly_log": T.StructType.fromDDL(
-        "repo_id bigint, created_month string, cnt_event_repo bigint"),
-    "top_users_monthly_log": T.StructType.fromDDL(
-        "actor_id bigint, created_month string, cnt_event_actor bigint"),
+    "top_repos_daily_log": _log("repo_id", "created_on", T.DateType(), "cnt_event_repo"),
+    "top_users_daily_log": _log("actor_id", "created_on", T.DateType(), "cnt_event_user"),
+    "top_repos_monthly_log": _log("repo_id", "created_month", T.StringType(), "cnt_event_repo"),
+    "top_users_monthly_log": _log("actor_id", "created_month", T.StringType(), "cnt_event_actor"),
 }
 
 # File names of an exported warehouse snapshot, per table.
