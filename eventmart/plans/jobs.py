@@ -138,15 +138,19 @@ def build_daily_models(warehouse: Warehouse, day) -> dict[str, DataFrame]:
     out["staged_orgs"] = warehouse.publish("staged_orgs", M.staged_orgs(warehouse.read("orgs")),
                                            as_table=False)
 
-    for name, fn in (("repo_activity_day", M.repo_activity_day),
-                     ("repo_activity_7d", M.repo_activity_7d),
-                     ("repo_activity_30d", M.repo_activity_30d),
-                     ("user_activity_day", M.user_activity_day),
-                     ("user_activity_7d", M.user_activity_7d),
-                     ("user_activity_30d", M.user_activity_30d)):
-        out[name] = warehouse.publish(name, fn(facts, day))
-
-    out["type_count_log"] = W.merge_log(warehouse, "type_log", M.type_count_batch(facts, day),
+    # All six live counts come from one scan of the 30-day window, written
+    # once so that each count reads the small rollup, not the facts.
+    rollup = warehouse.publish("activity_rollup", M.activity_rollup(facts, day, 30))
+    for key, measure, prefix in (("repo_id", "cnt_event_repo", "repo"),
+                                 ("actor_id", "cnt_event_user", "user")):
+        out[f"{prefix}_activity_day"] = warehouse.publish(
+            f"{prefix}_activity_day", M.activity_day_from_rollup(rollup, day, key, measure))
+        for n in (7, 30):
+            out[f"{prefix}_activity_{n}d"] = warehouse.publish(
+                f"{prefix}_activity_{n}d", M.activity_since_from_rollup(rollup, day, n, key, measure))
+
+    out["type_count_log"] = W.merge_log(warehouse, "type_log",
+                                        M.type_count_batch_from_rollup(rollup, day),
                                         LOG_KEYS["type_log"])
     out["top_repos_daily_log"] = W.merge_log(
         warehouse, "top_repos_daily_log", M.top_repos_daily_batch(out["repo_activity_day"]),

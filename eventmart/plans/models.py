@@ -79,6 +79,49 @@ def user_activity_30d(facts: DataFrame, day: Day) -> DataFrame:
     return _activity_since(facts, day, 30, "actor_id", "cnt_event_user")
 
 
+# One scan for all six live counts.
+def activity_rollup(facts: DataFrame, day: Day, n: int = 30) -> DataFrame:
+    """Daily counts per actor, per repo and per type for rows dated after `day - n`.
+
+    `(grain, actor_id, repo_id, type, created_on, cnt)`: one grouping set per
+    key, `grain` ('actor_id', 'repo_id' or 'type') tells them apart. The day,
+    7-day and 30-day counts of users and repos and the day's type counts all
+    derive from it, so a daily run scans the 30-day window once instead of
+    seven times, and the rollup is far smaller than the events.
+    """
+    kept = A.with_event_date(dates.since_days(facts, day, n))
+    grain = (F.when(F.grouping("actor_id") == 0, F.lit("actor_id"))
+             .when(F.grouping("repo_id") == 0, F.lit("repo_id")).otherwise(F.lit("type")))
+    return (kept.groupingSets([["actor_id", "created_on"], ["repo_id", "created_on"],
+                               ["type", "created_on"]],
+                              "actor_id", "repo_id", "type", "created_on")
+            .agg(F.count(F.lit(1)).alias("cnt"), grain.alias("grain")))
+
+
+def _from_rollup(rollup: DataFrame, key: str, measure: str) -> DataFrame:
+    return rollup.where(F.col("grain") == F.lit(key)).select(key, "created_on", "cnt")
+
+
+def type_count_batch_from_rollup(rollup: DataFrame, day: Day) -> DataFrame:
+    """`type_count_batch` read from `activity_rollup`."""
+    rows = _from_rollup(rollup, "type", "cnt_event_type")
+    return (rows.where(F.col("created_on") == F.lit(dates.as_date(day)))
+            .select("type", "created_on", F.col("cnt").alias("cnt_event_type")))
+
+
+def activity_day_from_rollup(rollup: DataFrame, day: Day, key: str, measure: str) -> DataFrame:
+    rows = _from_rollup(rollup, key, measure)
+    return (rows.where(F.col("created_on") == F.lit(dates.as_date(day)))
+            .select(key, "created_on", F.col("cnt").alias(measure)))
+
+
+def activity_since_from_rollup(rollup: DataFrame, day: Day, n: int, key: str,
+                               measure: str) -> DataFrame:
+    rows = _from_rollup(rollup, key, measure)
+    kept = rows.where(F.col("created_on") >= F.lit(dates.days_before(day, n - 1)))
+    return kept.groupBy(key).agg(F.sum("cnt").cast("bigint").alias(measure))
+
+
 # Repo leaderboards: no details are joined, so a repo without a stored row still ranks.
 def top_repos_day(repo_day: DataFrame) -> DataFrame:
     return A.top_k(repo_day, "cnt_event_repo", "repo_id")
