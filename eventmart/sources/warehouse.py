@@ -75,17 +75,23 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self._known: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     # Reading.
     def exists(self, name: str) -> bool:
+        """Whether table `name` has been written; remembered once seen, since
+        tables are replaced but never dropped."""
+        if name in self._known:
+            return True
         try:
             self.spark.read.parquet(self.path(name)).schema
-            return True
         except AnalysisException:
             return False
+        self._known.add(name)
+        return True
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema; a table never written reads as empty."""
@@ -129,6 +135,7 @@ class Warehouse:
             # Static overwrite: the whole table is replaced.
             writer = writer.option("partitionOverwriteMode", "static").partitionBy("created_on")
         writer.parquet(self.path(name))
+        self._known.add(name)
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a whole table with `df`, which may be derived from the table itself."""
@@ -159,6 +166,7 @@ class Warehouse:
         """
         if as_table:
             df.write.mode("overwrite").parquet(self.path(f"published/{name}"))
+            self._known.add(f"published/{name}")
             df = self.spark.read.parquet(self.path(f"published/{name}"))
         df.createOrReplaceTempView(name)
         return df
