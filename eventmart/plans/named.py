@@ -443,3 +443,10 @@ def land_hourly_csv(spark, tables_dir, day=ARCHIVE_DAY, landing_root=None):
     entity and hour."""
     root = landing_root or new_run_folder(configure(spark), "landing")
     return J.land_day(archive(tables_dir), root, spark, day)
+
+
+def daily_activity_rollup(spark, tables_dir, day=REPORT_DAY):
+    """Per-actor, per-repo and per-type daily counts of the 30 days after
+    `day - 30` (no upper bound): the one scan the daily models derive from."""
+    facts = stored(spark, tables_dir, "events")
+    return _published(spark, "activity_rollup", M.activity_rollup(facts, day, 30))

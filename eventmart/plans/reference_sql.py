@@ -325,6 +325,13 @@ n AS (
 SELECT e.entity, h.archive_hour, COALESCE(n.rows, 0) AS rows
 FROM e CROSS JOIN hours h LEFT JOIN n ON n.entity = e.entity AND n.archive_hour = h.archive_hour"""
 
+DAILY_ACTIVITY_ROLLUP = f"""WITH {FACTS}, kept AS (
+  SELECT * FROM facts WHERE created_on > DATE '{REP}' - INTERVAL 30 DAY)
+SELECT actor_id, CAST(NULL AS BIGINT) AS repo_id, CAST(NULL AS VARCHAR) AS type, created_on,
+       COUNT(*) AS cnt, 'actor_id' AS grain FROM kept GROUP BY actor_id, created_on
+UNION ALL SELECT NULL, repo_id, NULL, created_on, COUNT(*), 'repo_id' FROM kept GROUP BY repo_id, created_on
+UNION ALL SELECT NULL, NULL, type, created_on, COUNT(*), 'type' FROM kept GROUP BY type, created_on"""
+
 # Entry point name -> reference SQL.
 BY_QUERY: dict[str, str] = {
     "repo_activity_day": REPO_ACTIVITY_DAY,
@@ -382,4 +389,5 @@ BY_QUERY: dict[str, str] = {
     "backfill_type_log": BACKFILL_TYPE_LOG,
     "ingest_new_archives": INGEST_NEW_ARCHIVES,
     "land_hourly_csv": LAND_HOURLY_CSV,
+    "daily_activity_rollup": DAILY_ACTIVITY_ROLLUP,
 }

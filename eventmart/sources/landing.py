@@ -68,8 +68,10 @@ def read_typed_csv(spark: SparkSession, root: str, entity: str, day: str | dt.da
 
 
 def read_untyped_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV read without a schema: every column is text, named by the header."""
-    return spark.read.options(header="true", quote='"', escape='"', multiLine="true").csv(path)
+    """Headed CSVs under `path` read without a schema: every column is text,
+    named by the header. Folder names add no columns."""
+    return (spark.read.options(header="true", quote='"', escape='"', multiLine="true",
+                               recursiveFileLookup="true").csv(path))
 
 
 def write_staged_day(df: DataFrame, root: str, entity: str, day: str | dt.date) -> None:
