@@ -44,7 +44,16 @@ def replace_event_day(warehouse: Warehouse, batch: DataFrame, day: str | dt.date
     facts = warehouse.facts()
     batch = with_event_date(batch).select(*EVENT_COLUMNS, "created_on")
     ids = batch.select("id")
-    replaced_days = facts.where(F.col("created_on") != F.lit(d)).join(ids, "id", "left_semi")
+    # Exact: an id outside the batch's range cannot match. Where ids grow with
+    # time (fact files are sorted by id within a day), the range lets Parquet
+    # skip the row groups of older days before the semi-join reads an id.
+    span = batch.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+    if span is None or span.lo is None:
+        replaced_days = facts.limit(0)
+    else:
+        replaced_days = (facts.where((F.col("created_on") != F.lit(d))
+                                     & F.col("id").between(F.lit(span.lo), F.lit(span.hi)))
+                         .join(ids, "id", "left_semi"))
     touched_rows = (replaced_days.select("created_on")
                     .unionByName(batch.select("created_on")).distinct().collect())
     touched = sorted({r.created_on for r in touched_rows} | {d})

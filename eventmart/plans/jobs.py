@@ -8,6 +8,7 @@ appended, and logs merge by key.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -26,6 +27,8 @@ from eventmart.sources import landing
 from eventmart.sources.archive import ArchiveSource, missing_hours, parse_lines
 from eventmart.sources.warehouse import FACTS, Warehouse
 
+log = logging.getLogger("eventmart")
+
 LOG_KEYS = {
     "type_log": ["type", "created_on"],
     "top_repos_daily_log": ["repo_id", "created_on"],
@@ -62,12 +65,12 @@ def day_batches(parsed: DataFrame) -> dict[str, DataFrame]:
 
 def check_day(parsed: DataFrame, batches: dict[str, DataFrame]) -> list[tuple]:
     """Everything that rejects a day: bad JSON, NULL required fact values, NULL
-    required values in the dimension batches. Returns the violations found."""
-    found = [tuple(r) for r in Q.validate_archive_day(parsed)
-             .where(F.col("entity").isin("line", "events")).collect()]
+    required values in the dimension batches. Returns the violations found,
+    computed in one job."""
+    found = Q.validate_archive_day(parsed).where(F.col("entity").isin("line", "events"))
     for entity in DIMENSION_COLUMNS:
-        found += [tuple(r) for r in Q.batch_violations(batches[entity], entity).collect()]
-    return found
+        found = found.unionByName(Q.batch_violations(batches[entity], entity))
+    return [tuple(r) for r in found.collect()]
 
 
 def stage_batches(warehouse: Warehouse, batches: dict[str, DataFrame], day) -> dict[str, DataFrame]:
@@ -97,6 +100,8 @@ def load_day(source: ArchiveSource, warehouse: Warehouse, day) -> DayLoad:
     spark = warehouse.spark
     day = dates.as_date(day)
     gaps = [r.archive_hour for r in missing_hours(source, spark, day).collect()]
+    if gaps:
+        log.warning("archive day %s has no file for hours %s", day, gaps)
     parsed = parse_lines(source.lines(spark, day)).persist(StorageLevel.MEMORY_AND_DISK)
     batches: dict[str, DataFrame] = {}
     try:
@@ -220,7 +225,8 @@ def monthly_close(warehouse: Warehouse, run_date) -> list[dt.date]:
 
 
 # Landing and staging.
-def land_day(source: ArchiveSource, landing_root: str, spark: SparkSession, day) -> DataFrame:
+def land_day(source: ArchiveSource, landing_root: str, spark: SparkSession, day,
+             files_per_hour: int = 1) -> DataFrame:
     """Write day D's archive as one headed CSV per entity and hour; return the
     rows landed per `(entity, archive_hour)`, 0 for an hour with a file but no rows.
 
@@ -234,10 +240,10 @@ def land_day(source: ArchiveSource, landing_root: str, spark: SparkSession, day)
             raise LoadRejected(day, [("line", "json", "invalid JSON line")])
         flat = N.flatten_events(parsed, carry=("archive_hour",))
         landing.write_hourly_csv(flat.withColumn("org_id", F.col("org_id").cast("string")),
-                                 landing_root, "events", day)
+                                 landing_root, "events", day, files_per_hour, "id")
         for entity in DIMENSION_COLUMNS:
             landing.write_hourly_csv(N.extract_entity(parsed, entity, carry=("archive_hour",)),
-                                     landing_root, entity, day)
+                                     landing_root, entity, day, files_per_hour, "event_id")
         hours = [r.archive_hour for r in parsed.select("archive_hour").distinct().collect()]
     finally:
         parsed.unpersist()

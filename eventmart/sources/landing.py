@@ -41,14 +41,21 @@ def day_folder(root: str, entity: str, day: str | dt.date) -> str:
     return f"{root.rstrip('/')}/{entity}/archive_date={as_date(day).isoformat()}"
 
 
-def write_hourly_csv(df: DataFrame, root: str, entity: str, day: str | dt.date) -> None:
-    """Replace day D's landing files of one entity: one headed CSV per archive hour.
+def write_hourly_csv(df: DataFrame, root: str, entity: str, day: str | dt.date,
+                     files_per_hour: int = 1, spread_by: str | None = None) -> None:
+    """Replace day D's landing files of one entity: headed CSVs per archive hour.
 
     The day's folder is overwritten as a whole, so earlier output of D is
-    cleared first and other days are untouched.
+    cleared first and other days are untouched. With the default of one file
+    per hour, an hour is written by one task; `files_per_hour` > 1 spreads
+    an hour over that many tasks and files, hashed on column `spread_by`.
     """
-    (df.repartition("archive_hour").write.mode("overwrite")
-     .options(**CSV_OPTIONS).partitionBy("archive_hour")
+    if files_per_hour > 1 and spread_by:
+        spread = F.pmod(F.xxhash64(spread_by), F.lit(files_per_hour))
+        df = df.repartition("archive_hour", spread)
+    else:
+        df = df.repartition("archive_hour")
+    (df.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("archive_hour")
      .csv(day_folder(root, entity, day)))
 
 

@@ -129,7 +129,7 @@ class Warehouse:
     # Writing.
     def _write_full(self, df: DataFrame, name: str) -> None:
         if name == FACTS:
-            df = df.sortWithinPartitions("created_on")
+            df = df.sortWithinPartitions("created_on", "id")
         writer = df.write.mode("overwrite")
         if name == FACTS:
             # Static overwrite: the whole table is replaced.
@@ -146,9 +146,10 @@ class Warehouse:
         """Replace exactly the fact partitions that `df` has rows for.
 
         Rows are not gathered by day first: a day can be far larger than a
-        task. Each task writes one file per day it holds instead.
+        task. Each task writes one file per day it holds instead, sorted by id
+        so that row-group statistics narrow id lookups.
         """
-        (df.sortWithinPartitions("created_on").write.mode("overwrite")
+        (df.sortWithinPartitions("created_on", "id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("created_on").parquet(self.path(FACTS)))
 
