@@ -50,6 +50,11 @@ def leaderboard_order(measure: str, key: str):
     return [F.col(measure).desc(), F.col(key).asc()]
 
 
+def order_by_activity(counts: DataFrame, measure: str, key: str) -> DataFrame:
+    """All rows, highest `measure` first, ties by the smaller `key`; for reading, not storing."""
+    return counts.orderBy(*leaderboard_order(measure, key))
+
+
 def top_k(counts: DataFrame, measure: str, key: str, k: int = K) -> DataFrame:
     """The k rows with the highest `measure`, ties broken by the smaller `key`."""
     return counts.orderBy(*leaderboard_order(measure, key)).limit(k)

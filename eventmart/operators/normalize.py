@@ -6,8 +6,11 @@ text becomes NULL on the way, as the warehouse has always stored it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventmart.functions.objects import blank_to_null, object_fields, present
 
@@ -65,3 +68,23 @@ def entity_versions(parsed: DataFrame, entity: str) -> DataFrame:
     """`(entity, id, fields...)` rows of present objects, for version checks."""
     name = ENTITY_OBJECT[entity]
     return parsed.where(present(parsed, name)).select(*object_fields(parsed, name))
+
+
+def conform_types(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Columns of `schema`, converted from whatever `df` holds (often text).
+
+    Empty text becomes NULL first; a value that does not convert becomes NULL
+    rather than failing the job, so the quality checks can report it.
+    """
+    out = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(df.schema[f.name].dataType, T.StringType):
+            c = blank_to_null(c)
+        out.append(c.try_cast(f.dataType).alias(f.name))
+    return df.select(*out)
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Stack batches that share column names, in any column order."""
+    return reduce(lambda a, b: a.unionByName(b), dfs)

@@ -22,7 +22,7 @@ from eventmart.operators import normalize as N
 from eventmart.operators import quality as Q
 from eventmart.operators.dedupe import dedupe_dimension, dedupe_events
 from eventmart.plans import models as M
-from eventmart.schemas import DIMENSION_COLUMNS, EVENT_COLUMNS
+from eventmart.schemas import DIMENSION_COLUMNS, EVENT_COLUMNS, EVENTS
 from eventmart.sources import landing
 from eventmart.sources.archive import ArchiveSource, missing_hours, parse_lines
 from eventmart.sources.warehouse import FACTS, Warehouse
@@ -263,8 +263,7 @@ def stage_day(spark: SparkSession, landing_root: str, warehouse: Warehouse, day)
     """Read day D's landed CSVs with declared schemas, deduplicate each entity
     by id, and write the staged Parquet of D (other staged days untouched)."""
     day = dates.as_date(day)
-    events = landing.read_typed_csv(spark, landing_root, "events", day)
-    events = events.withColumn("org_id", F.col("org_id").try_cast("bigint")).select(*EVENT_COLUMNS)
+    events = N.conform_types(landing.read_typed_csv(spark, landing_root, "events", day), EVENTS)
     batches = {"events": dedupe_events(events)}
     for entity, columns in DIMENSION_COLUMNS.items():
         batches[entity] = dedupe_dimension(landing.read_typed_csv(spark, landing_root, entity, day),
