@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.dates import as_date, previous_month_start
 from eventmart.operators.activity import with_event_date
 from eventmart.schemas import EVENT_COLUMNS
-from eventmart.sources.warehouse import FACTS, Warehouse
+from eventmart.sources.warehouse import FACTS, PARTITION_COLUMN, Warehouse
 
 
 # Fact day replacement.
@@ -78,7 +78,13 @@ def upsert_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def upsert_dimension(warehouse: Warehouse, name: str, batch: DataFrame) -> None:
-    warehouse.replace(name, upsert_rows(warehouse.read(name), batch))
+    """Apply `upsert_rows`, rewriting only the id buckets the batch touches."""
+    batch = warehouse.with_layout(name, batch)
+    buckets = [r.bucket for r in batch.select("bucket").distinct().collect()]
+    if not buckets:
+        return
+    stored = warehouse.read(name, with_layout=True).where(F.col("bucket").isin(buckets))
+    warehouse.replace_partitions(name, upsert_rows(stored, batch))
 
 
 # Log merges.
@@ -93,8 +99,18 @@ def merge_log_rows(log: DataFrame, batch: DataFrame, keys: list[str]) -> DataFra
 
 
 def merge_log(warehouse: Warehouse, name: str, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge `batch` into log `name` (created empty on first use) and return the new log."""
-    warehouse.replace(name, merge_log_rows(warehouse.read(name), batch, keys))
+    """Merge `batch` into log `name` (created empty on first use) and return the new log.
+
+    Only the periods (days or months) the batch holds are rewritten; the list
+    of those periods is the only thing brought to the driver.
+    """
+    period = PARTITION_COLUMN[name]
+    periods = [r[0] for r in batch.select(period).distinct().collect()]
+    if periods:
+        log = warehouse.read(name).where(F.col(period).isin(periods))
+        warehouse.replace_partitions(name, merge_log_rows(log, batch, keys))
+    else:
+        warehouse.create_if_absent(name)
     return warehouse.read(name)
 
 

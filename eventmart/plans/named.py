@@ -180,7 +180,7 @@ def top_users_month(spark, tables_dir, day=REPORT_DAY):
 # Type log and totals.
 def _merged_type_log(spark, tables_dir, day) -> DataFrame:
     wh = run_warehouse(spark, "type_log")
-    wh.replace("type_log", stored(spark, tables_dir, "type_log"))
+    wh.write_table("type_log", stored(spark, tables_dir, "type_log"))
     batch = M.type_count_batch(stored(spark, tables_dir, "events"), day)
     return W.merge_log(wh, "type_log", batch, J.LOG_KEYS["type_log"])
 
@@ -317,7 +317,7 @@ def replace_event_day(spark, tables_dir, day=LOAD_DAY):
 
 def _upsert(spark, tables_dir, entity, day):
     wh = run_warehouse(spark, f"upsert_{entity}")
-    wh.replace(entity, stored(spark, tables_dir, entity))
+    wh.write_table(entity, stored(spark, tables_dir, entity))
     rows = N.extract_entity(valid_day(spark, tables_dir, day), entity)
     batch = dedupe_dimension(rows, DIMENSION_COLUMNS[entity])
     problems = Q.batch_violations(batch, entity).collect()
@@ -431,8 +431,8 @@ def backfill_type_log(spark, tables_dir, first=None, last=None):
     if first is None or last is None:
         first, last = _fact_span(facts)
     wh = run_warehouse(spark, "backfill_type_log")
-    wh.replace("type_log", J.backfill_type_log_rows(facts, stored(spark, tables_dir, "type_log"),
-                                                    first, last))
+    wh.write_table("type_log", J.backfill_type_log_rows(facts, stored(spark, tables_dir, "type_log"),
+                                                        first, last))
     return wh.read("type_log")
 
 

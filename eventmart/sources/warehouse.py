@@ -5,17 +5,19 @@ Layout under `root`:
 * `events/created_on=YYYY-MM-DD/` - the fact table, one partition per UTC
   day, so day filters prune whole folders and a day is replaced by rewriting
   its folder alone;
-* `users/`, `repos/`, `orgs/` - current dimension rows, one per id;
-* `type_log/` and the four leaderboard logs - small history tables;
+* `users/`, `repos/`, `orgs/` - current dimension rows, one per id, under
+  `bucket=N/` (a hash of the id);
+* `type_log/` and the four leaderboard logs - history tables, under
+  `created_on=` or `created_month=`;
 * `published/<name>/` - models published as tables;
 * `staged/<entity>/archive_date=YYYY-MM-DD/` - a day's deduplicated batch.
 
-Tables are rewritten, never edited in place. Rewriting a partitioned table
-uses dynamic partition overwrite, which writes to a staging folder and swaps
-in only the partitions it produced. Rewriting an unpartitioned table that
-feeds its own new version first cuts the lineage with a reliable checkpoint
-in the shared folder, so the old files are no longer read when they are
-replaced and a copy survives a failed write.
+Every table is partitioned: facts and daily logs by UTC day, monthly logs
+by month, dimensions by a hash bucket of their id. Tables are rewritten,
+never edited in place, and only the partitions a change touches are
+rewritten, by dynamic partition overwrite: new files go to a staging folder
+and are swapped in per partition when the job commits, so a failed job
+leaves the table as it was, and a job may read the partitions it replaces.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import types as T
 
 from eventmart import schemas
 from eventmart.functions.dates import as_date, event_date
-from eventmart.session import configure, shared_root
+from eventmart.session import configure
 
 FACTS = "events"
 DAY = T.StructField("created_on", T.DateType())
@@ -53,6 +55,33 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "top_users_monthly_log": _log("actor_id", "created_month", T.StringType(), "cnt_event_actor"),
 }
 
+# Storage column of each table: facts and daily logs by UTC day, monthly
+# logs by month, dimensions by a hash bucket of their id.
+PARTITION_COLUMN = {
+    "events": "created_on",
+    "users": "bucket",
+    "repos": "bucket",
+    "orgs": "bucket",
+    "type_log": "created_on",
+    "top_repos_daily_log": "created_on",
+    "top_users_daily_log": "created_on",
+    "top_repos_monthly_log": "created_month",
+    "top_users_monthly_log": "created_month",
+}
+DIMENSION_BUCKETS = 16
+_BUCKET = T.StructField("bucket", T.IntegerType())
+
+
+def stored_schema(name: str) -> T.StructType:
+    """Columns as stored: the table's own, then its storage column."""
+    schema = TABLE_SCHEMAS[name]
+    if PARTITION_COLUMN[name] == "bucket":
+        return T.StructType(schema.fields + [_BUCKET])
+    column = PARTITION_COLUMN[name]
+    fields = [f for f in schema.fields if f.name != column] + [schema[column]]
+    return T.StructType(fields)
+
+
 # File names of an exported warehouse snapshot, per table.
 SNAPSHOT_FILES = {
     "events": "stored_events.parquet",
@@ -69,6 +98,11 @@ def read_snapshot_table(spark: SparkSession, snapshot_dir: str, name: str) -> Da
     return spark.read.schema(schema).parquet(f"{snapshot_dir.rstrip('/')}/{SNAPSHOT_FILES[name]}")
 
 
+def dimension_bucket(column: str = "id"):
+    """The storage bucket of a dimension id: a stable hash, modulo `DIMENSION_BUCKETS`."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(DIMENSION_BUCKETS)).cast("int")
+
+
 class Warehouse:
     """Tables of one warehouse root; see the module docstring."""
 
@@ -93,17 +127,20 @@ class Warehouse:
         self._known.add(name)
         return True
 
-    def read(self, name: str) -> DataFrame:
-        """A table with its declared schema; a table never written reads as empty."""
+    def read(self, name: str, with_layout: bool = False) -> DataFrame:
+        """A table with its declared columns; a table never written reads as empty.
+
+        `with_layout` keeps the storage column of a dimension (`bucket`).
+        """
         schema = TABLE_SCHEMAS.get(name)
-        if not self.exists(name):
-            if schema is None:
-                raise KeyError(f"table {name} does not exist under {self.root}")
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        stored = stored_schema(name)
+        if self.exists(name):
+            df = self.spark.read.schema(stored).parquet(self.path(name))
+        else:
+            df = self.spark.createDataFrame([], stored)
+        return df.select(*(stored.fieldNames() if with_layout else schema.fieldNames()))
 
     def facts(self) -> DataFrame:
         return self.read(FACTS)
@@ -113,45 +150,51 @@ class Warehouse:
         """Write an empty table for each name that has no table yet."""
         for name in names or TABLE_SCHEMAS:
             if not self.exists(name):
-                self._write_full(self.spark.createDataFrame([], TABLE_SCHEMAS[name]), name)
+                self.write_table(name, self.spark.createDataFrame([], TABLE_SCHEMAS[name]))
 
     def import_snapshot(self, snapshot_dir: str) -> "Warehouse":
-        """Load an exported snapshot (`stored_*.parquet`, `type_count_log.parquet`).
-
-        Facts are laid out by UTC day; the rest is copied as it is.
-        """
-        facts = read_snapshot_table(self.spark, snapshot_dir, FACTS)
-        self._write_full(facts.withColumn("created_on", event_date("created_at")), FACTS)
-        for name in ("users", "repos", "orgs", "type_log"):
-            self._write_full(read_snapshot_table(self.spark, snapshot_dir, name), name)
+        """Load an exported snapshot (`stored_*.parquet`, `type_count_log.parquet`)
+        into this warehouse's layout."""
+        for name in SNAPSHOT_FILES:
+            self.write_table(name, read_snapshot_table(self.spark, snapshot_dir, name))
         return self
 
     # Writing.
-    def _write_full(self, df: DataFrame, name: str) -> None:
-        if name == FACTS:
-            df = df.sortWithinPartitions("created_on", "id")
-        writer = df.write.mode("overwrite")
+    def with_layout(self, name: str, df: DataFrame) -> DataFrame:
+        """`df` with the storage column of table `name` added if missing."""
+        column = PARTITION_COLUMN[name]
+        if column in df.columns:
+            return df
         if name == FACTS:
-            # Static overwrite: the whole table is replaced.
-            writer = writer.option("partitionOverwriteMode", "static").partitionBy("created_on")
-        writer.parquet(self.path(name))
+            return df.withColumn(column, event_date("created_at"))
+        return df.withColumn(column, dimension_bucket("id"))
+
+    def _writer(self, name: str, df: DataFrame):
+        column = PARTITION_COLUMN[name]
+        df = self.with_layout(name, df).select(*stored_schema(name).fieldNames())
+        # Each task writes one file per partition value it holds; nothing is
+        # gathered by value first, since a day can be far larger than a task.
+        order = [column, "id"] if "id" in df.columns else [column]
+        return df.sortWithinPartitions(*order).write.mode("overwrite").partitionBy(column)
+
+    def write_table(self, name: str, df: DataFrame) -> None:
+        """Replace table `name` in full with `df`, which must not read the table itself."""
+        self._writer(name, df).option("partitionOverwriteMode", "static").parquet(self.path(name))
         self._known.add(name)
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Replace a whole table with `df`, which may be derived from the table itself."""
-        self._ensure_checkpoint_dir()
-        self._write_full(df.checkpoint(eager=True), name)
-
-    def overwrite_days(self, df: DataFrame) -> None:
-        """Replace exactly the fact partitions that `df` has rows for.
+    def replace_partitions(self, name: str, df: DataFrame) -> None:
+        """Replace exactly the partitions of table `name` that `df` has rows for.
 
-        Rows are not gathered by day first: a day can be far larger than a
-        task. Each task writes one file per day it holds instead, sorted by id
-        so that row-group statistics narrow id lookups.
+        `df` may be derived from the table itself. New files go to a staging
+        folder and are swapped in per partition when the job commits, so a job
+        that fails before its commit leaves the table as it was.
         """
-        (df.sortWithinPartitions("created_on", "id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("created_on").parquet(self.path(FACTS)))
+        self._writer(name, df).option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        self._known.add(name)
+
+    def overwrite_days(self, df: DataFrame) -> None:
+        """Replace exactly the fact days that `df` has rows for."""
+        self.replace_partitions(FACTS, df)
 
     def clear_day(self, day: str | dt.date) -> None:
         """Empty one fact partition, even when nothing replaces it."""
@@ -175,9 +218,6 @@ class Warehouse:
     def read_published(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(f"published/{name}"))
 
-    def _ensure_checkpoint_dir(self) -> None:
-        shared_root(self.spark)
-
 
 def open_snapshot_warehouse(spark: SparkSession, root: str, snapshot_dir: str) -> Warehouse:
     """A warehouse at `root`, loaded from an exported snapshot."""

@@ -59,9 +59,8 @@ def facts_frame(spark: SparkSession, rows: list[tuple]):
 
 def warehouse_with(spark: SparkSession, root: str, facts, users=None, repos=None, orgs=None) -> Warehouse:
     from eventmart.sources.warehouse import TABLE_SCHEMAS
-    from eventmart.functions.dates import event_date
     wh = Warehouse(spark, root)
-    wh._write_full(facts.withColumn("created_on", event_date("created_at")), "events")
+    wh.write_table("events", facts)
     for name, df in (("users", users), ("repos", repos), ("orgs", orgs)):
-        wh._write_full(df if df is not None else spark.createDataFrame([], TABLE_SCHEMAS[name]), name)
+        wh.write_table(name, df if df is not None else spark.createDataFrame([], TABLE_SCHEMAS[name]))
     return wh
