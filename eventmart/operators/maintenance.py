@@ -7,7 +7,9 @@ DataFrame. The others apply the change to a `Warehouse`.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,17 @@ from eventmart.schemas import EVENT_COLUMNS
 from eventmart.sources.warehouse import FACTS, PARTITION_COLUMN, Warehouse
 
 
+@contextmanager
+def computed_once(df: DataFrame):
+    """Keep `df` for the steps of one change (a list of keys to touch, then the
+    write), so its lineage runs once; a lost block is recomputed."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 # Fact day replacement.
 def replace_event_day_rows(facts: DataFrame, batch: DataFrame, day: str | dt.date) -> DataFrame:
     """Facts after replacing `day` with `batch`: stored rows dated other than
@@ -40,9 +53,12 @@ def replace_event_day(warehouse: Warehouse, batch: DataFrame, day: str | dt.date
     rows) and is the only thing brought to the driver. `day` is emptied even
     when the batch has no row dated `day`.
     """
-    d = as_date(day)
+    with computed_once(with_event_date(batch).select(*EVENT_COLUMNS, "created_on")) as kept:
+        return _replace_event_day(warehouse, kept, as_date(day))
+
+
+def _replace_event_day(warehouse: Warehouse, batch: DataFrame, d: dt.date) -> list[dt.date]:
     facts = warehouse.facts()
-    batch = with_event_date(batch).select(*EVENT_COLUMNS, "created_on")
     ids = batch.select("id")
     # Exact: an id outside the batch's range cannot match. Where ids grow with
     # time (fact files are sorted by id within a day), the range lets Parquet
@@ -79,12 +95,12 @@ def upsert_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def upsert_dimension(warehouse: Warehouse, name: str, batch: DataFrame) -> None:
     """Apply `upsert_rows`, rewriting only the id buckets the batch touches."""
-    batch = warehouse.with_layout(name, batch)
-    buckets = [r.bucket for r in batch.select("bucket").distinct().collect()]
-    if not buckets:
-        return
-    stored = warehouse.read(name, with_layout=True).where(F.col("bucket").isin(buckets))
-    warehouse.replace_partitions(name, upsert_rows(stored, batch))
+    with computed_once(warehouse.with_layout(name, batch)) as kept:
+        buckets = [r.bucket for r in kept.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        stored = warehouse.read(name, with_layout=True).where(F.col("bucket").isin(buckets))
+        warehouse.replace_partitions(name, upsert_rows(stored, kept))
 
 
 # Log merges.
@@ -101,16 +117,18 @@ def merge_log_rows(log: DataFrame, batch: DataFrame, keys: list[str]) -> DataFra
 def merge_log(warehouse: Warehouse, name: str, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Merge `batch` into log `name` (created empty on first use) and return the new log.
 
-    Only the periods (days or months) the batch holds are rewritten; the list
-    of those periods is the only thing brought to the driver.
+    Only the storage partitions (months or years) holding the batch's periods
+    are rewritten; the list of those partitions is the only thing brought to
+    the driver.
     """
-    period = PARTITION_COLUMN[name]
-    periods = [r[0] for r in batch.select(period).distinct().collect()]
-    if periods:
-        log = warehouse.read(name).where(F.col(period).isin(periods))
-        warehouse.replace_partitions(name, merge_log_rows(log, batch, keys))
-    else:
-        warehouse.create_if_absent(name)
+    part = PARTITION_COLUMN[name]
+    with computed_once(warehouse.with_layout(name, batch)) as kept:
+        periods = [r[0] for r in kept.select(part).distinct().collect()]
+        if periods:
+            log = warehouse.read(name, with_layout=True).where(F.col(part).isin(periods))
+            warehouse.replace_partitions(name, merge_log_rows(log, kept, keys))
+        else:
+            warehouse.create_if_absent(name)
     return warehouse.read(name)
 
 

@@ -55,31 +55,43 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "top_users_monthly_log": _log("actor_id", "created_month", T.StringType(), "cnt_event_actor"),
 }
 
-# Storage column of each table: facts and daily logs by UTC day, monthly
-# logs by month, dimensions by a hash bucket of their id.
+# Storage (partition) column of each table. Facts are stored by UTC day,
+# dimensions by a hash bucket of their id, daily logs by month and monthly
+# logs by year: a log gains only some ten rows per period, so finer
+# partitions would be a crowd of tiny files.
 PARTITION_COLUMN = {
     "events": "created_on",
     "users": "bucket",
     "repos": "bucket",
     "orgs": "bucket",
-    "type_log": "created_on",
-    "top_repos_daily_log": "created_on",
-    "top_users_daily_log": "created_on",
-    "top_repos_monthly_log": "created_month",
-    "top_users_monthly_log": "created_month",
+    "type_log": "log_month",
+    "top_repos_daily_log": "log_month",
+    "top_users_daily_log": "log_month",
+    "top_repos_monthly_log": "log_year",
+    "top_users_monthly_log": "log_year",
 }
 DIMENSION_BUCKETS = 16
-_BUCKET = T.StructField("bucket", T.IntegerType())
+_STORAGE_TYPES = {"bucket": T.IntegerType(), "log_month": T.StringType(), "log_year": T.StringType()}
+
+
+def storage_value(column: str):
+    """The expression that computes storage column `column` from a table's own columns."""
+    if column == "created_on":
+        return event_date("created_at")
+    if column == "bucket":
+        return dimension_bucket("id")
+    if column == "log_month":
+        return F.date_format(F.col("created_on"), "yyyy-MM")
+    return F.substring(F.col("created_month"), 1, 4)
 
 
 def stored_schema(name: str) -> T.StructType:
     """Columns as stored: the table's own, then its storage column."""
     schema = TABLE_SCHEMAS[name]
-    if PARTITION_COLUMN[name] == "bucket":
-        return T.StructType(schema.fields + [_BUCKET])
     column = PARTITION_COLUMN[name]
-    fields = [f for f in schema.fields if f.name != column] + [schema[column]]
-    return T.StructType(fields)
+    if column in schema.fieldNames():
+        return T.StructType([f for f in schema.fields if f.name != column] + [schema[column]])
+    return T.StructType(schema.fields + [T.StructField(column, _STORAGE_TYPES[column])])
 
 
 # File names of an exported warehouse snapshot, per table.
@@ -130,7 +142,7 @@ class Warehouse:
     def read(self, name: str, with_layout: bool = False) -> DataFrame:
         """A table with its declared columns; a table never written reads as empty.
 
-        `with_layout` keeps the storage column of a dimension (`bucket`).
+        `with_layout` keeps the storage column (`bucket`, `log_month`, ...).
         """
         schema = TABLE_SCHEMAS.get(name)
         if schema is None:
@@ -165,9 +177,7 @@ class Warehouse:
         column = PARTITION_COLUMN[name]
         if column in df.columns:
             return df
-        if name == FACTS:
-            return df.withColumn(column, event_date("created_at"))
-        return df.withColumn(column, dimension_bucket("id"))
+        return df.withColumn(column, storage_value(column))
 
     def _writer(self, name: str, df: DataFrame):
         column = PARTITION_COLUMN[name]
