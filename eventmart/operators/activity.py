@@ -66,6 +66,22 @@ def top_k_per(counts: DataFrame, period: str, measure: str, key: str, k: int = K
     return counts.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
 
 
+def top_k_with_profile(counts: DataFrame, users: DataFrame, measure: str, k: int = K) -> DataFrame:
+    """The k actors with the highest `measure` among those with a stored
+    profile, joined to that profile (both key columns kept).
+
+    Exactly `top_k(join_user_profile(counts, users))`, planned so that no
+    profile row is shuffled: the semi-join moves only user ids (the counts
+    are already partitioned by `actor_id`), the limit keeps k rows, and those
+    k rows (a bound set by k, not by the data) are broadcast to pick their
+    profiles out of one scan of `users`.
+    """
+    profiled = counts.join(users.select(F.col("id").alias("actor_id")), "actor_id", "left_semi")
+    leaders = F.broadcast(top_k(profiled, measure, "actor_id", k))
+    joined = leaders.join(users, leaders["actor_id"] == users["id"], "inner")
+    return top_k(joined, measure, "actor_id", k)
+
+
 def join_user_profile(counts: DataFrame, users: DataFrame) -> DataFrame:
     """Counts per `actor_id` with the stored profile; actors without one drop out.
 

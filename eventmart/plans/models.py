@@ -137,9 +137,8 @@ def top_repos_30d(repo_30d: DataFrame) -> DataFrame:
 
 # User leaderboards with profile: the join comes before the limit.
 def _top_users_with_profile(counts: DataFrame, users: DataFrame, leading: list[str]) -> DataFrame:
-    joined = A.join_user_profile(counts, staged_users(users))
-    return (A.top_k(joined, "cnt_event_user", "actor_id")
-            .select(*leading, *[joined[c] for c in USER_PROFILE]))
+    top = A.top_k_with_profile(counts, staged_users(users), "cnt_event_user")
+    return top.select(*leading, *USER_PROFILE)
 
 
 def top_users_day(user_day: DataFrame, users: DataFrame) -> DataFrame:
