@@ -8,7 +8,6 @@ import datetime as dt
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventmart.operators import activity as A
 from eventmart.operators import maintenance as W
@@ -205,7 +204,7 @@ def test_org_absent_null_or_empty_gives_no_org(spark, tmp_path):
 def test_bare_number_id_and_escaped_text(spark, tmp_path):
     from eventmart.sources.archive import parse_lines
     from eventmart.operators import normalize as N
-    escaped = event_line(5, login="café")  # json.dumps writes é as the escape \\u00e9
+    escaped = event_line(5, login="café")  # json.dumps writes the accent as an escape
     raw = event_line(6).replace('"id": "6"', '"id": 6')
     rows = _archive_rows({4: [escaped, raw]})
     parsed = parse_lines(ArchiveTable(write_archive(spark, str(tmp_path / "a"), rows)).lines(spark, D))

@@ -7,7 +7,6 @@ import os
 
 from eventmart.plans import jobs as J
 from eventmart.sources.archive import ArchiveFiles, ArchiveTable, missing_hours, parse_lines
-from eventmart.sources.warehouse import Warehouse
 from eventmart.streaming.ingest import ingest_new_archives
 from tests.conftest import normalized
 from tests.helpers import event_line, facts_frame, warehouse_with, write_archive
