@@ -7,6 +7,7 @@ import os
 
 from eventmart.plans import jobs as J
 from eventmart.sources.archive import ArchiveFiles, ArchiveTable, missing_hours, parse_lines
+from eventmart.sources.warehouse import Warehouse
 from eventmart.streaming.ingest import ingest_new_archives
 from tests.conftest import normalized
 from tests.helpers import event_line, facts_frame, warehouse_with, write_archive
@@ -122,3 +123,17 @@ def test_odd_tables_load(spark, data_root):
     assert sum(r.lines for r in stats) == spark.read.parquet(f"{odd}/archive_lines.parquet").count()
     facts = named.replace_event_day(spark, odd)
     assert facts.groupBy("id").count().where("count > 1").count() == 0
+
+
+def test_command_line_daily_monthly_and_check(spark, tmp_path):
+    from eventmart.__main__ import run
+    folder = tmp_path / "gz"
+    folder.mkdir()
+    _write_gz(str(folder), f"{D}-0.json.gz", [event_line(1), event_line(2, actor=2)])
+    _write_gz(str(folder), f"{D}-1.json.gz", [event_line(3, created="2024-03-01T01:00:00Z")])
+    wh = str(tmp_path / "wh")
+    report = run(["daily", "--archive", str(folder), "--warehouse", wh, "--day", D], spark)
+    assert len(report["missing_hours"]) == 22 and report["touched_days"] == [D]
+    assert sorted(r.id for r in Warehouse(spark, wh).facts().collect()) == [1, 2, 3]
+    assert run(["monthly", "--warehouse", wh, "--run-date", "2024-03-02"], spark) == {"purged_days": []}
+    assert run(["check", "--archive", str(folder), "--day", D], spark) == {"violations": []}
