@@ -37,12 +37,6 @@ def sf001(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def odd_dir(data_root) -> str:
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
-
-
 TABLES = ("archive_lines", "stored_events", "stored_users", "stored_repos", "stored_orgs",
           "type_count_log")
 

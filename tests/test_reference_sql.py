@@ -22,3 +22,20 @@ def test_matches_reference_sql(spark, sf001, name):
     got = fn(spark, sf001)
     want = duckdb_rows(sf001, BY_QUERY[name])
     assert normalized(got.collect()) == normalized(want)
+
+
+# The copy with NULLs, repeated rows and repeated keys; the slow whole-job
+# entry points are covered on it by the law tests instead.
+ODD_SKIP = {"daily_refresh", "ingest_new_archives", "monthly_close", "apply_retention",
+            "relog_day_after_late_events", "replace_event_day"}
+
+
+@pytest.mark.parametrize("name", sorted(set(BY_QUERY) - ODD_SKIP))
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    import os
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    fn = ENTRY.get(name)
+    got = fn(spark, odd)
+    assert normalized(got.collect()) == normalized(duckdb_rows(odd, BY_QUERY[name]))

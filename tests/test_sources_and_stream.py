@@ -114,9 +114,10 @@ def test_monthly_close_then_purge(spark, tmp_path):
 def test_odd_tables_load(spark, data_root):
     """The copy with nulls, repeats and repeated keys: checks and loads behave."""
     from eventmart.plans import named
-    odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    # The odd copy sits beside the scale folders, or inside the data folder.
+    odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
-        odd = os.path.join(data_root, "odd")
+        odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
     assert named.type_log_duplicates(spark, odd).count() >= 0
     assert named.dangling_references(spark, odd).count() >= 0
     stats = named.archive_file_stats(spark, odd).collect()
