@@ -5,8 +5,9 @@ zero-padded), one JSON event per line. Two sources give the same
 `(archive_file, line)` rows:
 
 * `ArchiveFiles` reads the gzipped files themselves from any Hadoop
-  filesystem. Gzip is not splittable, so a day scans with at most 24 tasks;
-  parsing runs after the read, spread over the cluster.
+  filesystem. Gzip is not splittable, so a day is read by at most 24 tasks;
+  the lines are then spread round-robin over the cluster, so the JSON parse
+  (the costlier step) and everything after it run on every core.
 * `ArchiveTable` reads a Parquet table that already holds one row per line,
   with the file name beside it.
 
@@ -31,6 +32,10 @@ HOURS = range(24)
 _CORRUPT = "_corrupt_record"
 LINE_SCHEMA = T.StructType([T.StructField("archive_file", T.StringType()),
                             T.StructField("line", T.StringType())])
+_BINARY_FILE = T.StructType([T.StructField("path", T.StringType()),
+                             T.StructField("modificationTime", T.TimestampType()),
+                             T.StructField("length", T.LongType()),
+                             T.StructField("content", T.BinaryType())])
 
 
 def archive_file_name(day: str | dt.date, hour: int) -> str:
@@ -52,14 +57,19 @@ class ArchiveSource:
         raise NotImplementedError
 
     def stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
+        """A streaming DataFrame with an `archive_file` column naming new input.
+
+        Only the names matter: a consumer reloads whole days from `lines`.
+        """
         raise NotImplementedError
 
 
 class ArchiveFiles(ArchiveSource):
     """A folder of gzipped hourly archive files."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, spread: bool = True):
         self.root = root.rstrip("/")
+        self.spread = spread
 
     def lines(self, spark, day=None):
         pattern = f"{day_prefix(day)}*.json.gz" if day is not None else "*.json.gz"
@@ -71,8 +81,11 @@ class ArchiveFiles(ArchiveSource):
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return spark.createDataFrame([], LINE_SCHEMA)
             raise
-        return df.select(F.col("_metadata.file_name").alias("archive_file"),
-                         F.col("value").alias("line"))
+        df = df.select(F.col("_metadata.file_name").alias("archive_file"),
+                       F.col("value").alias("line"))
+        if self.spread:
+            df = df.repartition(spark.sparkContext.defaultParallelism)
+        return df
 
     def file_names(self, spark, day):
         try:
@@ -82,11 +95,14 @@ class ArchiveFiles(ArchiveSource):
         return sorted(f.rsplit("/", 1)[-1] for f in files)
 
     def stream(self, spark, max_files_per_trigger=None):
-        reader = spark.readStream.format("text").option("pathGlobFilter", "*.json.gz")
+        # The binary-file source lists new files without reading them when
+        # their content is not selected, so discovery decompresses nothing.
+        reader = (spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+                  .option("pathGlobFilter", "*.json.gz"))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.load(self.root).select(F.col("_metadata.file_name").alias("archive_file"),
-                                             F.col("value").alias("line"))
+        return reader.load(self.root).select(
+            F.regexp_extract("path", r"([^/]+)$", 1).alias("archive_file"))
 
 
 class ArchiveTable(ArchiveSource):
@@ -117,8 +133,8 @@ class ArchiveTable(ArchiveSource):
             # A file stream watches a folder: watch the table file's folder
             # for that one name.
             folder, name = path.rsplit("/", 1)
-            return reader.option("pathGlobFilter", name).parquet(folder)
-        return reader.parquet(path)
+            return reader.option("pathGlobFilter", name).parquet(folder).select("archive_file")
+        return reader.parquet(path).select("archive_file")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
