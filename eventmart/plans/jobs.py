@@ -120,11 +120,6 @@ def load_day(source: ArchiveSource, warehouse: Warehouse, day) -> DayLoad:
 
 
 # Daily models.
-DAILY_TABLES = ("repo_activity_day", "repo_activity_7d", "repo_activity_30d",
-                "user_activity_day", "user_activity_7d", "user_activity_30d",
-                "top_users_day", "top_users_7d", "top_users_30d")
-
-
 def build_daily_models(warehouse: Warehouse, day) -> dict[str, DataFrame]:
     """Rebuild the 25 daily models and merge the three daily logs for `day`.
 
@@ -143,8 +138,8 @@ def build_daily_models(warehouse: Warehouse, day) -> dict[str, DataFrame]:
     out["staged_orgs"] = warehouse.publish("staged_orgs", M.staged_orgs(warehouse.read("orgs")),
                                            as_table=False)
 
-    # All six live counts come from one scan of the 30-day window, written
-    # once so that each count reads the small rollup, not the facts.
+    # The six live counts and the day's type counts come from one scan of the
+    # 30-day window, written once so that each reads the small rollup.
     rollup = warehouse.publish("activity_rollup", M.activity_rollup(facts, day, 30))
     for key, measure, prefix in (("repo_id", "cnt_event_repo", "repo"),
                                  ("actor_id", "cnt_event_user", "user")):
