@@ -64,9 +64,10 @@ def run_warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(configure(spark), new_run_folder(spark, label))
 
 
-def loaded_warehouse(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
-    """A fresh warehouse holding the exported tables."""
-    return run_warehouse(spark, label).import_snapshot(tables_dir)
+def loaded_warehouse(spark: SparkSession, tables_dir: str, label: str,
+                     names: tuple[str, ...] | None = None) -> Warehouse:
+    """A fresh warehouse holding the exported tables (or only `names`)."""
+    return run_warehouse(spark, label).import_snapshot(tables_dir, names)
 
 
 def _published(spark, label: str, df: DataFrame, as_table: bool = True) -> DataFrame:
@@ -305,7 +306,7 @@ def dangling_references(spark, tables_dir):
 # Table maintenance.
 def replace_event_day(spark, tables_dir, day=LOAD_DAY):
     """The fact table after replacing `day` with its deduplicated archive events."""
-    wh = loaded_warehouse(spark, tables_dir, "replace_event_day")
+    wh = loaded_warehouse(spark, tables_dir, "replace_event_day", ("events",))
     parsed = valid_day(spark, tables_dir, day)
     batch = dedupe_events(N.flatten_events(parsed))
     problems = Q.batch_violations(batch, "events").collect()
@@ -340,7 +341,7 @@ def upsert_orgs(spark, tables_dir, day=LOAD_DAY):
 
 
 def apply_retention(spark, tables_dir, run_date=RUN_DATE):
-    wh = loaded_warehouse(spark, tables_dir, "apply_retention")
+    wh = loaded_warehouse(spark, tables_dir, "apply_retention", ("events",))
     W.apply_retention(wh, run_date)
     return wh.facts().select(*EVENT_COLUMNS)
 
@@ -361,7 +362,7 @@ def build_daily_models(spark, tables_dir, day=REPORT_DAY):
 
 
 def monthly_close(spark, tables_dir, run_date=RUN_DATE):
-    wh = loaded_warehouse(spark, tables_dir, "monthly_close")
+    wh = loaded_warehouse(spark, tables_dir, "monthly_close", ("events", "type_log"))
     J.monthly_close(wh, run_date)
     return wh.facts().select(*EVENT_COLUMNS)
 
@@ -370,7 +371,7 @@ def relog_day_after_late_events(spark, tables_dir, day=LOAD_DAY):
     """The daily user leaderboard log of the day before `day`, built before and
     again after loading `day`'s archive, whose late events belong to it."""
     prev = dates.days_before(day, 1)
-    wh = loaded_warehouse(spark, tables_dir, "relog_day_after_late_events")
+    wh = loaded_warehouse(spark, tables_dir, "relog_day_after_late_events", ("events",))
     name = "top_users_daily_log"
     W.merge_log(wh, name, M.top_users_daily_batch(M.user_activity_day(wh.facts(), prev)),
                 J.LOG_KEYS[name])

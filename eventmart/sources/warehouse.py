@@ -164,10 +164,10 @@ class Warehouse:
             if not self.exists(name):
                 self.write_table(name, self.spark.createDataFrame([], TABLE_SCHEMAS[name]))
 
-    def import_snapshot(self, snapshot_dir: str) -> "Warehouse":
+    def import_snapshot(self, snapshot_dir: str, names: tuple[str, ...] | None = None) -> "Warehouse":
         """Load an exported snapshot (`stored_*.parquet`, `type_count_log.parquet`)
-        into this warehouse's layout."""
-        for name in SNAPSHOT_FILES:
+        into this warehouse's layout; `names` limits it to some tables."""
+        for name in names or tuple(SNAPSHOT_FILES):
             self.write_table(name, read_snapshot_table(self.spark, snapshot_dir, name))
         return self
 
