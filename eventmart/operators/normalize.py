@@ -64,11 +64,6 @@ def extract_orgs(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return extract_entity(parsed, "orgs", carry)
 
 
-def entity_versions(parsed: DataFrame, entity: str) -> DataFrame:
-    """`(entity, id, fields...)` rows of present objects, for version checks."""
-    name = ENTITY_OBJECT[entity]
-    return parsed.where(present(parsed, name)).select(*object_fields(parsed, name))
-
 
 def conform_types(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of `schema`, converted from whatever `df` holds (often text).

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.dates import as_date, event_date
-from eventmart.functions.objects import present
-from eventmart.operators.normalize import ENTITY_OBJECT, entity_versions, event_id
+from eventmart.functions.objects import object_fields, present
+from eventmart.operators.normalize import ENTITY_OBJECT, event_id
 from eventmart.sources.archive import require_valid_json
 from eventmart.schemas import REQUIRED
 
@@ -120,65 +120,79 @@ def off_day_archive_events(parsed: DataFrame, day: str | dt.date) -> DataFrame:
 def dimension_versions_in_day(parsed: DataFrame) -> DataFrame:
     """`(entity, id, versions)`: ids seen with two or more distinct field tuples.
 
-    Distinct tuples are found by grouping on all fields first, which Spark
-    combines map-side, so a hot id never sends its raw rows to one task.
+    One pass: every present actor, repo and org object becomes an
+    `(entity, id, version)` row, the version being its fields as JSON text
+    (after empty text became NULL). Distinct versions are found by grouping,
+    which Spark combines map-side, so a hot id never sends its raw rows to
+    one task.
     """
     valid = require_valid_json(parsed)
-    parts = []
+    objects = []
     for entity, label in (("users", "user"), ("repos", "repo"), ("orgs", "org")):
-        rows = entity_versions(valid, entity)
-        versions = (rows.distinct().groupBy("id")
-                    .agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") > 1))
-        parts.append(versions.select(F.lit(label).alias("entity"), "id", "versions"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        obj = ENTITY_OBJECT[entity]
+        fields = object_fields(valid, obj)
+        objects.append(F.when(present(valid, obj), F.struct(
+            F.lit(label).alias("entity"), F.col(f"{obj}.id").alias("id"),
+            F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("version"))))
+    rows = valid.select(F.explode(F.array(*objects)).alias("o")).where(F.col("o").isNotNull())
+    return (rows.select("o.*").distinct().groupBy("entity", "id")
+            .agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") > 1))
 
 
 def dangling_references(facts: DataFrame, users: DataFrame, repos: DataFrame,
                         orgs: DataFrame) -> DataFrame:
     """`(ref_column, ref_id, events)`: fact references with no dimension row.
 
-    Facts are counted per reference first, so each anti-join sees one row per
-    distinct id rather than one per event.
+    One scan of the facts counts every reference (three grouping sets), so
+    each anti-join sees one row per distinct id rather than one per event.
     """
-    parts = []
+    counts = (facts.groupingSets([["actor_id"], ["repo_id"], ["org_id"]], "actor_id", "repo_id", "org_id")
+              .agg(F.count(F.lit(1)).alias("events"),
+                   F.when(F.grouping("actor_id") == 0, F.lit("actor_id"))
+                   .when(F.grouping("repo_id") == 0, F.lit("repo_id"))
+                   .otherwise(F.lit("org_id")).alias("ref_column")))
+    refs = counts.select("ref_column", F.coalesce("actor_id", "repo_id", "org_id").alias("ref_id"),
+                         "events").where(F.col("ref_id").isNotNull())
+    known = None
     for column, dim in (("actor_id", users), ("repo_id", repos), ("org_id", orgs)):
-        counts = (facts.where(F.col(column).isNotNull()).groupBy(column)
-                  .agg(F.count(F.lit(1)).alias("events")))
-        missing = counts.join(dim.select(F.col("id").alias(column)), column, "left_anti")
-        parts.append(missing.select(F.lit(column).alias("ref_column"),
-                                    F.col(column).alias("ref_id"), "events"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+        ids = dim.select(F.lit(column).alias("ref_column"), F.col("id").alias("ref_id"))
+        known = ids if known is None else known.unionByName(ids)
+    return refs.join(known, ["ref_column", "ref_id"], "left_anti").select("ref_column", "ref_id", "events")
 
 
 def archive_file_stats(parsed: DataFrame) -> DataFrame:
-    """Per archive file: lines, unreadable lines, distinct events, off-day events."""
-    per_file = parsed.groupBy("archive_file", "archive_date", "archive_hour").agg(
-        F.count(F.lit(1)).alias("lines"), _count_if(F.col("bad_json")).alias("bad_lines"))
-    readable = parsed.where(~F.col("bad_json") & F.col("id").isNotNull())
-    per_event = readable.groupBy("archive_file", "id").agg(
-        F.max((event_date("created_at") != F.col("archive_date")).cast("int")).alias("off_day"))
-    events = per_event.groupBy("archive_file").agg(
-        F.count(F.lit(1)).alias("distinct_events"),
-        F.sum(F.coalesce(F.col("off_day"), F.lit(0))).cast("bigint").alias("off_day_events"))
-    return (per_file.join(events, "archive_file", "left")
-            .select("archive_file", "archive_date", "archive_hour", "lines", "bad_lines",
-                    F.coalesce("distinct_events", F.lit(0)).cast("bigint").alias("distinct_events"),
-                    F.coalesce("off_day_events", F.lit(0)).cast("bigint").alias("off_day_events")))
+    """Per archive file: lines, unreadable lines, distinct events, off-day events.
+
+    One parse feeds two chained aggregations: per file and event id first
+    (unreadable lines and lines without an id share a NULL id), then per file.
+    """
+    readable_id = F.when(~F.col("bad_json"), F.col("id"))
+    off_day = (event_date("created_at") != F.col("archive_date")).cast("int")
+    per_event = parsed.groupBy("archive_file", "archive_date", "archive_hour",
+                               readable_id.alias("event")).agg(
+        F.count(F.lit(1)).alias("n"),
+        _count_if(F.col("bad_json")).alias("bad"),
+        F.max(off_day).alias("off_day"))
+    return per_event.groupBy("archive_file", "archive_date", "archive_hour").agg(
+        F.sum("n").cast("bigint").alias("lines"),
+        F.sum("bad").cast("bigint").alias("bad_lines"),
+        F.count("event").cast("bigint").alias("distinct_events"),
+        F.sum(F.when(F.col("event").isNotNull(), F.coalesce("off_day", F.lit(0))).otherwise(F.lit(0)))
+        .cast("bigint").alias("off_day_events"))
 
 
 def type_log_drift(facts: DataFrame, type_log: DataFrame) -> DataFrame:
     """`(type, created_on, log_count, fact_count)` where the log and a recount disagree.
 
     The range is the facts' first to last UTC day. The recount is per type
-    and day, so it is small however large the facts are; only its bounds are
-    brought to the driver.
+    and day, so it is small however large the facts are; only the two bounds
+    are brought to the driver.
     """
     recount = (facts.groupBy("type", event_date("created_at").alias("created_on"))
                .agg(F.count(F.lit(1)).alias("fact_count")))
-    bounds = recount.agg(F.min("created_on").alias("lo"), F.max("created_on").alias("hi")).first()
+    # The bounds need only the event times: one column, not the recount.
+    day = event_date("created_at")
+    bounds = facts.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
     if bounds is None or bounds.lo is None:
         return recount.select("type", "created_on", F.lit(0).cast("bigint").alias("log_count"),
                               "fact_count").limit(0)
