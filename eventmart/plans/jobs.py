@@ -193,11 +193,15 @@ def build_monthly_models(warehouse: Warehouse, day) -> dict[str, DataFrame]:
     """Leaderboards and type totals of the month before `day`'s month."""
     facts = warehouse.facts()
     out = {}
+    # One scan of the month for both leaderboards; the rollup is written once.
+    rollup = warehouse.publish("month_rollup", M.previous_month_rollup(facts, day))
     out["top_repos_monthly_log"] = W.merge_log(
-        warehouse, "top_repos_monthly_log", M.top_repos_monthly_batch(facts, day),
+        warehouse, "top_repos_monthly_log",
+        M.monthly_batch_from_rollup(rollup, day, "repo_id", "cnt_event_repo"),
         LOG_KEYS["top_repos_monthly_log"])
     out["top_users_monthly_log"] = W.merge_log(
-        warehouse, "top_users_monthly_log", M.top_users_monthly_batch(facts, day),
+        warehouse, "top_users_monthly_log",
+        M.monthly_batch_from_rollup(rollup, day, "actor_id", "cnt_event_actor"),
         LOG_KEYS["top_users_monthly_log"])
     out["top_repos_month"] = warehouse.publish(
         "top_repos_month", M.top_repos_month(out["top_repos_monthly_log"], day), as_table=False)
@@ -325,17 +329,25 @@ def backfill_type_log_rows(facts: DataFrame, type_log: DataFrame, first, last) -
 
 
 def backfill_logs(warehouse: Warehouse, first, last) -> dict[str, DataFrame]:
-    """Repair the daily logs for a range of days in one pass each."""
-    facts = warehouse.facts()
-    out = {
-        "type_log": W.merge_log(warehouse, "type_log",
-                                A.count_by_day(dates.between_days(facts, first, last), "type",
-                                               "cnt_event_type"), LOG_KEYS["type_log"]),
-        "top_repos_daily_log": W.merge_log(warehouse, "top_repos_daily_log",
-                                           backfill_top_repos_daily(facts, first, last),
-                                           LOG_KEYS["top_repos_daily_log"]),
-        "top_users_daily_log": W.merge_log(warehouse, "top_users_daily_log",
-                                           backfill_top_users_daily(facts, first, last),
-                                           LOG_KEYS["top_users_daily_log"]),
+    """Repair the three daily logs for a range of days from one scan of the facts.
+
+    The per-key daily counts of the range are written once (a grouping-sets
+    rollup); the type log takes its type grain, and each leaderboard log the
+    top 10 per day of its grain.
+    """
+    rollup = warehouse.publish("backfill_rollup",
+                               M.key_day_rollup(dates.between_days(warehouse.facts(), first, last)))
+    types = M.rollup_counts(rollup, "type", "cnt_event_type")
+    repos = M.rollup_counts(rollup, "repo_id", "cnt_event_repo")
+    users = M.rollup_counts(rollup, "actor_id", "cnt_event_user")
+    return {
+        "type_log": W.merge_log(warehouse, "type_log", types, LOG_KEYS["type_log"]),
+        "top_repos_daily_log": W.merge_log(
+            warehouse, "top_repos_daily_log",
+            A.top_k_per(repos, "created_on", "cnt_event_repo", "repo_id"),
+            LOG_KEYS["top_repos_daily_log"]),
+        "top_users_daily_log": W.merge_log(
+            warehouse, "top_users_daily_log",
+            A.top_k_per(users, "created_on", "cnt_event_user", "actor_id"),
+            LOG_KEYS["top_users_daily_log"]),
     }
-    return out

@@ -89,7 +89,12 @@ def activity_rollup(facts: DataFrame, day: Day, n: int = 30) -> DataFrame:
     derive from it, so a daily run scans the 30-day window once instead of
     seven times, and the rollup is far smaller than the events.
     """
-    kept = A.with_event_date(dates.since_days(facts, day, n))
+    return key_day_rollup(dates.since_days(facts, day, n))
+
+
+def key_day_rollup(kept: DataFrame) -> DataFrame:
+    """`activity_rollup` of the rows given, whatever their period."""
+    kept = A.with_event_date(kept)
     grain = (F.when(F.grouping("actor_id") == 0, F.lit("actor_id"))
              .when(F.grouping("repo_id") == 0, F.lit("repo_id")).otherwise(F.lit("type")))
     return (kept.groupingSets([["actor_id", "created_on"], ["repo_id", "created_on"],
@@ -98,6 +103,11 @@ def activity_rollup(facts: DataFrame, day: Day, n: int = 30) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt"), grain.alias("grain")))
 
 
+def rollup_counts(rollup: DataFrame, key: str, measure: str) -> DataFrame:
+    """`(key, created_on, measure)` rows of one grain of a rollup."""
+    return _from_rollup(rollup, key, measure).withColumnRenamed("cnt", measure)
+
+
 def _from_rollup(rollup: DataFrame, key: str, measure: str) -> DataFrame:
     return rollup.where(F.col("grain") == F.lit(key)).select(key, "created_on", "cnt")
 
@@ -176,6 +186,21 @@ def top_repos_monthly_batch(facts: DataFrame, day: Day) -> DataFrame:
     return _top_of_previous_month(facts, day, "repo_id", "cnt_event_repo")
 
 
+def previous_month_rollup(facts: DataFrame, day: Day) -> DataFrame:
+    """Events per actor and per repo in the month before `day`'s month, in one
+    scan: `(actor_id, repo_id, cnt)`, one of the two ids set per row."""
+    kept = dates.previous_month(facts, day)
+    return (kept.groupingSets([["actor_id"], ["repo_id"]], "actor_id", "repo_id")
+            .agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def monthly_batch_from_rollup(rollup: DataFrame, day: Day, key: str, measure: str) -> DataFrame:
+    """`top_*_monthly_batch` read from `previous_month_rollup`."""
+    label = dates.month_label(dates.previous_month_start(day))
+    counts = rollup.where(F.col(key).isNotNull()).select(key, F.col("cnt").alias(measure))
+    return A.top_k(counts, measure, key).select(key, F.lit(label).alias("created_month"), measure)
+
+
 def top_users_monthly_batch(facts: DataFrame, day: Day) -> DataFrame:
     return _top_of_previous_month(facts, day, "actor_id", "cnt_event_actor")
 

@@ -69,3 +69,22 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     counts = A.count_by_key(named.stored(spark, sf001, "events").repartition(5, "id"), "actor_id", "c")
     direct = A.count_by_key(named.stored(spark, sf001, "events"), "actor_id", "c")
     assert normalized(counts.collect()) == normalized(direct.collect())
+
+
+def test_backfill_logs_job_equals_single_backfills(spark, sf001, facts):
+    wh = named.loaded_warehouse(spark, sf001, "backfill_job", ("events",))
+    logs = J.backfill_logs(wh, DAYS[0], DAYS[-1])
+    assert normalized(logs["top_users_daily_log"].collect()) == \
+        normalized(J.backfill_top_users_daily(facts, DAYS[0], DAYS[-1]).collect())
+    assert normalized(logs["top_repos_daily_log"].collect()) == \
+        normalized(J.backfill_top_repos_daily(facts, DAYS[0], DAYS[-1]).collect())
+    types = A.count_by_day(facts.where(F.to_date("created_at").between(DAYS[0], DAYS[-1])), "type", "cnt_event_type")
+    assert normalized(logs["type_log"].collect()) == normalized(types.collect())
+
+
+def test_monthly_rollup_equals_direct_batches(facts):
+    rollup = M.previous_month_rollup(facts, "2024-02-20")
+    for key, measure, direct in (("repo_id", "cnt_event_repo", M.top_repos_monthly_batch),
+                                 ("actor_id", "cnt_event_actor", M.top_users_monthly_batch)):
+        assert normalized(M.monthly_batch_from_rollup(rollup, "2024-02-20", key, measure).collect()) == \
+            normalized(direct(facts, "2024-02-20").collect())
