@@ -58,7 +58,9 @@ def _source(args):
 def run(argv: list[str], spark: SparkSession | None = None) -> dict:
     """Run one command; returns a small JSON-able report."""
     args = _parser().parse_args(argv)
-    spark = configure(spark or SparkSession.builder.appName(f"eventmart-{args.command}").getOrCreate())
+    # The jobs report through their JSON line and logs; no web UI is started.
+    spark = configure(spark or SparkSession.builder.appName(f"eventmart-{args.command}")
+                      .config("spark.ui.enabled", "false").getOrCreate())
     if args.command == "daily":
         load = J.daily_refresh(_source(args), Warehouse(spark, args.warehouse), args.day)
         return {"day": str(load.day), "missing_hours": load.missing_hours,
