@@ -390,4 +390,5 @@ BY_QUERY: dict[str, str] = {
     "ingest_new_archives": INGEST_NEW_ARCHIVES,
     "land_hourly_csv": LAND_HOURLY_CSV,
     "daily_activity_rollup": DAILY_ACTIVITY_ROLLUP,
+    "build_daily_models": TOP_USERS_7D,
 }

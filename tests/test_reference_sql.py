@@ -27,7 +27,7 @@ def test_matches_reference_sql(spark, sf001, name):
 # The copy with NULLs, repeated rows and repeated keys; the slow whole-job
 # entry points are covered on it by the law tests instead.
 ODD_SKIP = {"daily_refresh", "ingest_new_archives", "monthly_close", "apply_retention",
-            "relog_day_after_late_events", "replace_event_day"}
+            "relog_day_after_late_events", "replace_event_day", "build_daily_models"}
 
 
 @pytest.mark.parametrize("name", sorted(set(BY_QUERY) - ODD_SKIP))
