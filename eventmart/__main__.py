@@ -2,6 +2,8 @@
 
     python -m eventmart daily    --archive DIR --warehouse DIR --day YYYY-MM-DD
     python -m eventmart monthly  --warehouse DIR --run-date YYYY-MM-DD
+    python -m eventmart land     --archive DIR --landing DIR --day YYYY-MM-DD [--files-per-hour N]
+    python -m eventmart stage    --landing DIR --warehouse DIR --day YYYY-MM-DD
     python -m eventmart reload   --warehouse DIR --day YYYY-MM-DD
     python -m eventmart backfill --warehouse DIR --first YYYY-MM-DD --last YYYY-MM-DD
     python -m eventmart stream   --archive DIR --warehouse DIR --checkpoint DIR
@@ -43,6 +45,8 @@ def _parser() -> argparse.ArgumentParser:
         return cmd
 
     add("daily", "archive", "warehouse", "day")
+    add("land", "archive", "landing", "day").add_argument("--files-per-hour", type=int, default=1)
+    add("stage", "landing", "warehouse", "day")
     add("monthly", "warehouse", "run-date")
     add("reload", "warehouse", "day")
     add("backfill", "warehouse", "first", "last")
@@ -65,6 +69,12 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
         load = J.daily_refresh(_source(args), Warehouse(spark, args.warehouse), args.day)
         return {"day": str(load.day), "missing_hours": load.missing_hours,
                 "touched_days": [str(d) for d in load.touched_days]}
+    if args.command == "land":
+        rows = J.land_day(_source(args), args.landing, spark, args.day, args.files_per_hour)
+        return {"landed": [r.asDict() for r in rows.orderBy("entity", "archive_hour").collect()]}
+    if args.command == "stage":
+        staged = J.stage_day(spark, args.landing, Warehouse(spark, args.warehouse), args.day)
+        return {entity: df.count() for entity, df in staged.items()}
     if args.command == "monthly":
         purged = J.monthly_close(Warehouse(spark, args.warehouse), args.run_date)
         return {"purged_days": [str(d) for d in purged]}

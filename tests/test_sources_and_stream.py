@@ -138,3 +138,13 @@ def test_command_line_daily_monthly_and_check(spark, tmp_path):
     assert sorted(r.id for r in Warehouse(spark, wh).facts().collect()) == [1, 2, 3]
     assert run(["monthly", "--warehouse", wh, "--run-date", "2024-03-02"], spark) == {"purged_days": []}
     assert run(["check", "--archive", str(folder), "--day", D], spark) == {"violations": []}
+
+    # The CSV path: land (two files per hour), stage, reload into a second warehouse.
+    landed = run(["land", "--archive", str(folder), "--landing", str(tmp_path / "land"), "--day", D,
+                  "--files-per-hour", "2"], spark)["landed"]
+    assert {(r["entity"], r["archive_hour"]): r["rows"] for r in landed}[("events", 0)] == 2
+    other = str(tmp_path / "wh2")
+    staged = run(["stage", "--landing", str(tmp_path / "land"), "--warehouse", other, "--day", D], spark)
+    assert staged == {"events": 3, "users": 2, "repos": 1, "orgs": 0}
+    run(["reload", "--warehouse", other, "--day", D], spark)
+    assert sorted(r.id for r in Warehouse(spark, other).facts().collect()) == [1, 2, 3]
