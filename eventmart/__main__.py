@@ -50,7 +50,9 @@ def _parser() -> argparse.ArgumentParser:
     add("monthly", "warehouse", "run-date")
     add("reload", "warehouse", "day")
     add("backfill", "warehouse", "first", "last")
-    add("stream", "archive", "warehouse", "checkpoint")
+    add("stream", "archive", "warehouse", "checkpoint").add_argument(
+        "--max-files-per-trigger", type=int, default=None,
+        help="bound each micro-batch when a backlog of files arrives at once")
     add("check", "archive", "day")
     return p
 
@@ -85,7 +87,8 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
         logs = J.backfill_logs(Warehouse(spark, args.warehouse), args.first, args.last)
         return {name: df.count() for name, df in logs.items()}
     if args.command == "stream":
-        result = ingest_new_archives(_source(args), Warehouse(spark, args.warehouse), args.checkpoint)
+        result = ingest_new_archives(_source(args), Warehouse(spark, args.warehouse), args.checkpoint,
+                                     max_files_per_trigger=args.max_files_per_trigger)
         return {"loaded_days": [str(d) for d in result.loaded_days], "error": result.error}
     parsed = parse_lines(_source(args).lines(spark, args.day))
     return {"violations": [r.asDict() for r in Q.validate_archive_day(parsed).collect()]}
