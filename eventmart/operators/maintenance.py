@@ -60,25 +60,26 @@ def replace_event_day(warehouse: Warehouse, batch: DataFrame, day: str | dt.date
 def _replace_event_day(warehouse: Warehouse, batch: DataFrame, d: dt.date) -> list[dt.date]:
     facts = warehouse.facts()
     ids = batch.select("id")
-    # Exact: an id outside the batch's range cannot match. Where ids grow with
-    # time (fact files are sorted by id within a day), the range lets Parquet
-    # skip the row groups of older days before the semi-join reads an id.
-    span = batch.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-    if span is None or span.lo is None:
-        replaced_days = facts.limit(0)
-    else:
-        replaced_days = (facts.where((F.col("created_on") != F.lit(d))
-                                     & F.col("id").between(F.lit(span.lo), F.lit(span.hi)))
-                         .join(ids, "id", "left_semi"))
-    touched_rows = (replaced_days.select("created_on")
-                    .unionByName(batch.select("created_on")).distinct().collect())
-    touched = sorted({r.created_on for r in touched_rows} | {d})
+    # One pass over the batch gives its id range and its days (a handful).
+    stats = batch.agg(F.min("id").alias("lo"), F.max("id").alias("hi"),
+                      F.collect_set("created_on").alias("days")).first()
+    batch_days = set(stats.days or []) if stats is not None else set()
+    replaced: set[dt.date] = set()
+    if stats is not None and stats.lo is not None:
+        # Exact: an id outside the batch's range cannot match. Where ids grow
+        # with time (fact files are sorted by id within a day), the range lets
+        # Parquet skip the row groups of older days before the semi-join.
+        stale = (facts.where((F.col("created_on") != F.lit(d))
+                             & F.col("id").between(F.lit(stats.lo), F.lit(stats.hi)))
+                 .join(ids, "id", "left_semi").select("created_on").distinct().collect())
+        replaced = {r.created_on for r in stale}
+    touched = sorted(replaced | batch_days | {d})
     rewritten = (facts.where(F.col("created_on").isin(touched) & (F.col("created_on") != F.lit(d)))
                  .join(ids, "id", "left_anti")
                  .select(*EVENT_COLUMNS, "created_on")
                  .unionByName(batch))
     warehouse.overwrite_days(rewritten)
-    if d not in {r.created_on for r in touched_rows}:
+    if d not in batch_days:
         warehouse.clear_day(d)
     return touched
 
