@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions import dates
+from eventmart.functions.objects import present
 from eventmart.operators import activity as A
 from eventmart.operators import maintenance as W
 from eventmart.operators import normalize as N
@@ -226,10 +227,12 @@ def monthly_close(warehouse: Warehouse, run_date) -> list[dt.date]:
 # Landing and staging.
 def land_day(source: ArchiveSource, landing_root: str, spark: SparkSession, day,
              files_per_hour: int = 1) -> DataFrame:
-    """Write day D's archive as one headed CSV per entity and hour; return the
-    rows landed per `(entity, archive_hour)`, 0 for an hour with a file but no rows.
+    """Write day D's archive as headed CSVs per entity and hour; return the rows
+    landed per `(entity, archive_hour)`, 0 for an hour with a file but no rows.
 
-    Invalid JSON fails the job before anything is written.
+    Invalid JSON fails the job before anything is written. The counts come
+    from the same persisted parse the files were written from, in one
+    aggregation, rather than from reading the landed day back.
     """
     day = dates.as_date(day)
     parsed = parse_lines(source.lines(spark, day)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -243,19 +246,17 @@ def land_day(source: ArchiveSource, landing_root: str, spark: SparkSession, day,
         for entity in DIMENSION_COLUMNS:
             landing.write_hourly_csv(N.extract_entity(parsed, entity, carry=("archive_hour",)),
                                      landing_root, entity, day, files_per_hour, "event_id")
-        hours = [r.archive_hour for r in parsed.select("archive_hour").distinct().collect()]
+        per_hour = parsed.groupBy("archive_hour").agg(
+            F.count(F.lit(1)).alias("events"),
+            *[F.count(F.when(present(parsed, obj), F.lit(1))).alias(entity)
+              for entity, obj in N.ENTITY_OBJECT.items()])
+        rows = F.array(*[F.struct(F.lit(e).alias("entity"), F.col(e).cast("bigint").alias("rows"))
+                         for e in landing.ENTITIES])
+        counts = per_hour.select("archive_hour", F.inline(rows)).collect()
     finally:
         parsed.unpersist()
-    grid = spark.createDataFrame([(e, h) for e in landing.ENTITIES for h in sorted(hours)],
-                                 "entity string, archive_hour int")
-    landed = None
-    for entity in landing.ENTITIES:
-        counts = (landing.read_typed_csv(spark, landing_root, entity, day)
-                  .groupBy("archive_hour").agg(F.count(F.lit(1)).alias("rows"))
-                  .select(F.lit(entity).alias("entity"), "archive_hour", "rows"))
-        landed = counts if landed is None else landed.unionByName(counts)
-    return (grid.join(landed, ["entity", "archive_hour"], "left")
-            .select("entity", "archive_hour", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+    return spark.createDataFrame([(r.entity, r.archive_hour, r.rows) for r in counts],
+                                 "entity string, archive_hour int, rows bigint")
 
 
 def stage_day(spark: SparkSession, landing_root: str, warehouse: Warehouse, day) -> dict[str, DataFrame]:
