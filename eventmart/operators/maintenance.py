@@ -94,14 +94,29 @@ def upsert_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
         .unionByName(batch.select(*stored.columns))
 
 
-def upsert_dimension(warehouse: Warehouse, name: str, batch: DataFrame) -> None:
-    """Apply `upsert_rows`, rewriting only the id buckets the batch touches."""
-    with computed_once(warehouse.with_layout(name, batch)) as kept:
-        buckets = [r.bucket for r in kept.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        stored = warehouse.read(name, with_layout=True).where(F.col("bucket").isin(buckets))
-        warehouse.replace_partitions(name, upsert_rows(stored, kept))
+def touched_buckets(warehouse: Warehouse, batches: dict[str, DataFrame]) -> dict[str, list[int]]:
+    """The id buckets each dimension batch touches, for all batches in one job."""
+    tagged = None
+    for name, batch in batches.items():
+        rows = warehouse.with_layout(name, batch).select(F.lit(name).alias("dimension"), "bucket")
+        tagged = rows if tagged is None else tagged.unionByName(rows)
+    out: dict[str, list[int]] = {name: [] for name in batches}
+    for r in tagged.distinct().collect():
+        out[r.dimension].append(r.bucket)
+    return out
+
+
+def upsert_dimension(warehouse: Warehouse, name: str, batch: DataFrame,
+                     buckets: list[int] | None = None) -> None:
+    """Apply `upsert_rows`, rewriting only the id buckets the batch touches
+    (`buckets`, when the caller has already listed them)."""
+    if buckets is None:
+        with computed_once(batch) as kept:
+            return upsert_dimension(warehouse, name, kept, touched_buckets(warehouse, {name: kept})[name])
+    if not buckets:
+        return
+    stored = warehouse.read(name, with_layout=True).where(F.col("bucket").isin(buckets))
+    warehouse.replace_partitions(name, upsert_rows(stored, warehouse.with_layout(name, batch)))
 
 
 # Log merges.

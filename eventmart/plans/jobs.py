@@ -87,8 +87,10 @@ def stage_batches(warehouse: Warehouse, batches: dict[str, DataFrame], day) -> d
 def apply_batches(warehouse: Warehouse, staged: dict[str, DataFrame], day) -> list[dt.date]:
     """Replace the fact day and upsert the three dimensions."""
     touched = W.replace_event_day(warehouse, staged["events"].select(*EVENT_COLUMNS), day)
-    for entity, columns in DIMENSION_COLUMNS.items():
-        W.upsert_dimension(warehouse, entity, staged[entity].select(*columns))
+    dims = {entity: staged[entity].select(*columns) for entity, columns in DIMENSION_COLUMNS.items()}
+    buckets = W.touched_buckets(warehouse, dims)
+    for entity, batch in dims.items():
+        W.upsert_dimension(warehouse, entity, batch, buckets[entity])
     return touched
 
 
