@@ -129,3 +129,19 @@ def test_append_rows_matches_columns_by_name(spark):
     append_rows(second, name)
     assert sorted(tuple(r) for r in spark.table(name).collect()) == [(1, "Push"), (2, "Fork")]
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    from eventmart.operators import maintenance as W
+    from eventmart.sources.warehouse import Warehouse
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    stored = spark.createDataFrame([(i, f"r{i}", f"u{i}") for i in range(1, 41)], TABLE_SCHEMAS["repos"])
+    wh.write_table("repos", stored)
+    batch = spark.createDataFrame([(3, "renamed", "u3"), (99, "new", "u99")], TABLE_SCHEMAS["repos"])
+    buckets = W.touched_buckets(wh, {"repos": batch})["repos"]
+    assert 1 <= len(buckets) <= 2
+    before = {r.id: r.bucket for r in wh.read("repos", with_layout=True).collect()}
+    W.upsert_dimension(wh, "repos", batch, buckets)
+    after = {r.id: (r.name, r.bucket) for r in wh.read("repos", with_layout=True).collect()}
+    assert len(after) == 41 and after[3][0] == "renamed" and after[99][0] == "new"
+    assert all(after[i] == (f"r{i}", before[i]) for i in range(1, 41) if i != 3)
