@@ -24,15 +24,6 @@ def blank_to_null(column: Column) -> Column:
     return F.when(column != F.lit(""), column)
 
 
-def clean_text_fields(df: DataFrame) -> DataFrame:
-    """Apply `blank_to_null` to every top-level string column."""
-    return df.select([
-        blank_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType)
-        else F.col(f.name)
-        for f in df.schema.fields
-    ])
-
-
 def object_fields(df: DataFrame, name: str) -> list[Column]:
     """The fields of object `name`, each with `blank_to_null` applied to text."""
     out = []

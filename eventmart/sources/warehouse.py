@@ -227,8 +227,3 @@ class Warehouse:
 
     def read_published(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(f"published/{name}"))
-
-
-def open_snapshot_warehouse(spark: SparkSession, root: str, snapshot_dir: str) -> Warehouse:
-    """A warehouse at `root`, loaded from an exported snapshot."""
-    return Warehouse(spark, root).import_snapshot(snapshot_dir)

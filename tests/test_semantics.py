@@ -98,6 +98,7 @@ def test_retention_keeps_previous_month(spark, tmp_path, boundary):
     purged = W.apply_retention(wh, "2024-03-02")
     assert purged == [dt.date(2024, 1, 30), dt.date(2024, 1, 31)]
     assert sorted(r.id for r in wh.facts().collect()) == list(range(3, 11))
+    assert sorted(r.id for r in W.apply_retention_rows(boundary, "2024-03-02").collect()) == list(range(3, 11))
 
 
 def test_ties_break_on_smaller_id(spark):
@@ -183,6 +184,7 @@ def test_reload_with_empty_batch_empties_the_day(spark, tmp_path):
                                  (2, "Push", 1, 10, "2024-02-29 05:00:00")])
     wh = warehouse_with(spark, str(tmp_path / "wh"), stored)
     empty = spark.createDataFrame([], stored.schema)
+    assert [r.id for r in W.replace_event_day_rows(stored, empty, D).collect()] == [2]
     W.replace_event_day(wh, empty, D)
     assert [r.id for r in wh.facts().collect()] == [2]
 
