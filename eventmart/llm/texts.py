@@ -9,7 +9,7 @@ longer than that makes a slice larger.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -119,14 +119,29 @@ def words(part: Slice, word_bytes: np.ndarray = WORD_BYTES) -> Words:
     return Words(starts, ends, row, span_hashes(data, starts, ends), first)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span, whatever its position."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray = FOLD) -> np.ndarray:
+    """A 64-bit hash of each byte span, whatever its position; `fold` says which bytes read alike."""
+    return prefix_hashes(data, fold)(starts, ends)
+
+
+def prefix_hashes(data: np.ndarray, fold: np.ndarray = FOLD) -> Callable[..., np.ndarray]:
+    """A function that hashes byte spans of `data`, optionally without the bytes from `cut` to `on`.
+
+    Spans with the same bytes have the same hash, wherever they are and
+    whatever was cut out of them.
+    """
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.multiply(_BYTE_CODES[FOLD][data], _power_table(_BASE, len(data) + 1)[:len(data)], out=sums[1:])
+    np.multiply(_BYTE_CODES[fold][data], _power_table(_BASE, len(data) + 1)[:len(data)], out=sums[1:])
     np.cumsum(sums, out=sums)
-    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data) + 1)[starts])
+    back = _power_table(_INVERSE, len(data) + 1)
+
+    def hashes(starts: np.ndarray, ends: np.ndarray, cut: np.ndarray | None = None,
+               on: np.ndarray | None = None) -> np.ndarray:
+        if cut is None:
+            return mix((sums[ends] - sums[starts]) * back[starts])
+        return mix((sums[cut] - sums[starts] + (sums[ends] - sums[on]) * back[on - cut]) * back[starts])
+
+    return hashes
 
 
 def shingles(found: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
