@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from eventmart.llm import texts as T
 from eventmart.llm.components import components
+from eventmart.llm.groups import whole_groups
 from eventmart.llm.scratch import stored
 
 SHINGLE = 5
@@ -92,25 +93,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["id", "key", "minhashes", "bands"])
 
 
-def _groups(batches: Iterator[pa.RecordBatch], column: str, rows: int) -> Iterator[pa.Table]:
-    """Whole runs of equal values in a sorted column, several at a time where they are short."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(len(b) for b in held) >= rows:
-            table = pa.Table.from_batches(held).combine_chunks()
-            runs = table.column(column).to_numpy()
-            last = int(np.argmax(runs == runs[-1]))
-            if last:
-                yield table.slice(0, last)
-            held = table.slice(last).to_batches()
-    if held and sum(len(b) for b in held):
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Members of probable pairs: their number in the group, and the numbers of their later partners."""
-    for table in _groups(batches, "task", 4096):
+    for table in whole_groups(batches, "task", 4096):
         task, side, band = (table.column(c).to_numpy() for c in ("task", "side", "band"))
         values = np.frombuffer(b"".join(table.column("minhashes").to_pylist()), np.uint16).reshape(len(task), -1)
         left, right = [], []
@@ -161,7 +146,7 @@ def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact comparison: for each class its linked documents, and the least class it is connected to here."""
-    for table in _groups(batches, "task", 1):
+    for table in whole_groups(batches, "task"):
         task = table.column("task").to_numpy()
         for low, high in zip(cuts := [0, *(np.flatnonzero(np.diff(task)) + 1)], [*cuts[1:], len(task)]):
             group = table.slice(low, high - low)
