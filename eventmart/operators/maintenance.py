@@ -78,9 +78,13 @@ def _replace_event_day(warehouse: Warehouse, batch: DataFrame, d: dt.date) -> li
                  .join(ids, "id", "left_anti")
                  .select(*EVENT_COLUMNS, "created_on")
                  .unionByName(batch))
+    # An overwrite leaves a day alone that has no new rows, so days of which
+    # every row moved elsewhere are emptied by name, after the rows are safe.
+    filled = {r.created_on for r in rewritten.select("created_on").distinct().collect()}
     warehouse.overwrite_days(rewritten)
-    if d not in batch_days:
-        warehouse.clear_day(d)
+    for day in touched:
+        if day not in filled:
+            warehouse.clear_day(day)
     return touched
 
 

@@ -190,9 +190,9 @@ def type_log_drift(facts: DataFrame, type_log: DataFrame) -> DataFrame:
     """
     recount = (facts.groupBy("type", event_date("created_at").alias("created_on"))
                .agg(F.count(F.lit(1)).alias("fact_count")))
-    # The bounds need only the event times: one column, not the recount.
-    day = event_date("created_at")
-    bounds = facts.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    # One row per type and day is kept for the bounds and the comparison alike.
+    recount = recount.persist()
+    bounds = recount.agg(F.min("created_on").alias("lo"), F.max("created_on").alias("hi")).first()
     if bounds is None or bounds.lo is None:
         return recount.select("type", "created_on", F.lit(0).cast("bigint").alias("log_count"),
                               "fact_count").limit(0)

@@ -12,6 +12,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,6 +95,23 @@ def apply_batches(warehouse: Warehouse, staged: dict[str, DataFrame], day) -> li
     return touched
 
 
+def staged_days_after(warehouse: Warehouse, day) -> list[dt.date]:
+    """The days after `day` that were loaded before, in order."""
+    try:
+        staged = warehouse.spark.read.parquet(f"{warehouse.path('staged')}/events")
+    except AnalysisException:
+        return []
+    found = staged.select(F.col("archive_date").cast("date").alias("day")).distinct().where(F.col("day") > F.lit(day))
+    return sorted(r.day for r in found.collect())
+
+
+def apply_staged_day(warehouse: Warehouse, day) -> list[dt.date]:
+    """Apply the staged batches of an earlier load once more, without parsing its archive."""
+    root = warehouse.path("staged")
+    return apply_batches(warehouse, {e: landing.read_staged_day(warehouse.spark, root, e, day)
+                                     for e in landing.ENTITIES}, day)
+
+
 def load_day(source: ArchiveSource, warehouse: Warehouse, day) -> DayLoad:
     """Read day D's archive, validate it, stage it and apply it to the warehouse.
 
@@ -126,8 +144,9 @@ def load_day(source: ArchiveSource, warehouse: Warehouse, day) -> DayLoad:
 def build_daily_models(warehouse: Warehouse, day) -> dict[str, DataFrame]:
     """Rebuild the 25 daily models and merge the three daily logs for `day`.
 
-    Live counts and user leaderboards are published as tables, the rest as
-    views. Counts are written once and read back by the models built on them.
+    Counts, leaderboards and totals are published as tables that any later
+    session can read; the models that only show a stored table are views of it.
+    Counts are written once and read back by the models built on them.
     """
     day = dates.as_date(day)
     facts = warehouse.facts()
@@ -165,7 +184,7 @@ def build_daily_models(warehouse: Warehouse, day) -> dict[str, DataFrame]:
     for name, fn, src in (("top_repos_day", M.top_repos_day, "repo_activity_day"),
                           ("top_repos_7d", M.top_repos_7d, "repo_activity_7d"),
                           ("top_repos_30d", M.top_repos_30d, "repo_activity_30d")):
-        out[name] = warehouse.publish(name, fn(out[src]), as_table=False)
+        out[name] = warehouse.publish(name, fn(out[src]))
     for name, fn, src in (("top_users_day", M.top_users_day, "user_activity_day"),
                           ("top_users_7d", M.top_users_7d, "user_activity_7d"),
                           ("top_users_30d", M.top_users_30d, "user_activity_30d")):
@@ -174,7 +193,7 @@ def build_daily_models(warehouse: Warehouse, day) -> dict[str, DataFrame]:
     log = out["type_count_log"]
     for name, fn in (("type_counts_day", M.type_counts_day), ("type_counts_7d", M.type_counts_7d),
                      ("type_counts_30d", M.type_counts_30d)):
-        out[name] = warehouse.publish(name, fn(log, day), as_table=False)
+        out[name] = warehouse.publish(name, fn(log, day))
 
     out["dim_users"] = warehouse.publish("dim_users", M.user_dimension(users), as_table=False)
     out["dim_repos"] = warehouse.publish("dim_repos", M.repo_dimension(warehouse.read("repos")),
@@ -207,11 +226,11 @@ def build_monthly_models(warehouse: Warehouse, day) -> dict[str, DataFrame]:
         M.monthly_batch_from_rollup(rollup, day, "actor_id", "cnt_event_actor"),
         LOG_KEYS["top_users_monthly_log"])
     out["top_repos_month"] = warehouse.publish(
-        "top_repos_month", M.top_repos_month(out["top_repos_monthly_log"], day), as_table=False)
+        "top_repos_month", M.top_repos_month(out["top_repos_monthly_log"], day))
     out["top_users_month"] = warehouse.publish(
         "top_users_month", M.top_users_month(out["top_users_monthly_log"], day))
     out["type_counts_month"] = warehouse.publish(
-        "type_counts_month", M.type_counts_month(warehouse.read("type_log"), day), as_table=False)
+        "type_counts_month", M.type_counts_month(warehouse.read("type_log"), day))
     return out
 
 
@@ -255,6 +274,9 @@ def land_day(source: ArchiveSource, landing_root: str, spark: SparkSession, day,
         rows = F.array(*[F.struct(F.lit(e).alias("entity"), F.col(e).cast("bigint").alias("rows"))
                          for e in landing.ENTITIES])
         counts = per_hour.select("archive_hour", F.inline(rows)).collect()
+        for entity in landing.ENTITIES:
+            landing.write_empty_hours(spark, landing_root, entity, day, landing.LANDED_SCHEMAS[entity].fieldNames(),
+                                      [r.archive_hour for r in counts if r.entity == entity and not r.rows])
     finally:
         parsed.unpersist()
     return spark.createDataFrame([(r.entity, r.archive_hour, r.rows) for r in counts],
@@ -308,20 +330,20 @@ def backfill_top_users_daily(facts: DataFrame, first, last) -> DataFrame:
     return backfill_top_daily(facts, first, last, "actor_id", "cnt_event_user")
 
 
-def backfill_top_monthly(facts: DataFrame, first_month: str, last_month: str, key: str,
+def backfill_top_monthly(facts: DataFrame, first_month: str | None, last_month: str | None, key: str,
                          measure: str) -> DataFrame:
-    first = dates.parse_month_label(first_month)
-    last = dates.add_months(dates.parse_month_label(last_month), 1) - dt.timedelta(days=1)
+    first = dates.parse_month_label(first_month) if first_month else None
+    last = dates.add_months(dates.parse_month_label(last_month), 1) - dt.timedelta(days=1) if last_month else None
     kept = dates.between_days(facts, first, last)
     return A.top_k_per(A.count_by_month(kept, key, measure), "created_month", measure, key) \
         .select(key, "created_month", measure)
 
 
-def backfill_top_repos_monthly(facts: DataFrame, first_month: str, last_month: str) -> DataFrame:
+def backfill_top_repos_monthly(facts: DataFrame, first_month: str | None, last_month: str | None) -> DataFrame:
     return backfill_top_monthly(facts, first_month, last_month, "repo_id", "cnt_event_repo")
 
 
-def backfill_top_users_monthly(facts: DataFrame, first_month: str, last_month: str) -> DataFrame:
+def backfill_top_users_monthly(facts: DataFrame, first_month: str | None, last_month: str | None) -> DataFrame:
     return backfill_top_monthly(facts, first_month, last_month, "actor_id", "cnt_event_actor")
 
 

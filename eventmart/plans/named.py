@@ -304,27 +304,27 @@ def dangling_references(spark, tables_dir):
 
 
 # Table maintenance.
-def replace_event_day(spark, tables_dir, day=LOAD_DAY):
-    """The fact table after replacing `day` with its deduplicated archive events."""
-    wh = loaded_warehouse(spark, tables_dir, "replace_event_day", ("events",))
-    parsed = valid_day(spark, tables_dir, day)
-    batch = dedupe_events(N.flatten_events(parsed))
-    problems = Q.batch_violations(batch, "events").collect()
+def _require_valid(batch: DataFrame, entity: str, day) -> None:
+    problems = Q.batch_violations(batch, entity).collect()
     if problems:
         raise J.LoadRejected(dates.as_date(day), [tuple(r) for r in problems])
-    W.replace_event_day(wh, batch, day)
+
+
+def replace_event_day(spark, tables_dir, day=LOAD_DAY):
+    """The fact table after replacing `day` with its deduplicated archive events."""
+    wh = run_warehouse(spark, "replace_event_day")
+    with W.computed_once(dedupe_events(N.flatten_events(valid_day(spark, tables_dir, day)))) as batch:
+        _require_valid(batch, "events", day)
+        wh.write_table("events", W.replace_event_day_rows(stored(spark, tables_dir, "events"), batch, day))
     return wh.facts().select(*EVENT_COLUMNS)
 
 
 def _upsert(spark, tables_dir, entity, day):
     wh = run_warehouse(spark, f"upsert_{entity}")
-    wh.write_table(entity, stored(spark, tables_dir, entity))
     rows = N.extract_entity(valid_day(spark, tables_dir, day), entity)
-    batch = dedupe_dimension(rows, DIMENSION_COLUMNS[entity])
-    problems = Q.batch_violations(batch, entity).collect()
-    if problems:
-        raise J.LoadRejected(dates.as_date(day), [tuple(r) for r in problems])
-    W.upsert_dimension(wh, entity, batch)
+    with W.computed_once(dedupe_dimension(rows, DIMENSION_COLUMNS[entity])) as batch:
+        _require_valid(batch, entity, day)
+        wh.write_table(entity, W.upsert_rows(stored(spark, tables_dir, entity), batch))
     return wh.read(entity)
 
 
@@ -341,8 +341,9 @@ def upsert_orgs(spark, tables_dir, day=LOAD_DAY):
 
 
 def apply_retention(spark, tables_dir, run_date=RUN_DATE):
-    wh = loaded_warehouse(spark, tables_dir, "apply_retention", ("events",))
-    W.apply_retention(wh, run_date)
+    """The facts that a purge on `run_date` leaves."""
+    wh = run_warehouse(spark, "apply_retention")
+    wh.write_table("events", W.apply_retention_rows(stored(spark, tables_dir, "events"), run_date))
     return wh.facts().select(*EVENT_COLUMNS)
 
 
@@ -375,62 +376,42 @@ def relog_day_after_late_events(spark, tables_dir, day=LOAD_DAY):
     name = "top_users_daily_log"
     W.merge_log(wh, name, M.top_users_daily_batch(M.user_activity_day(wh.facts(), prev)),
                 J.LOG_KEYS[name])
-    batch = dedupe_events(N.flatten_events(valid_day(spark, tables_dir, day)))
-    W.replace_event_day(wh, batch, day)
+    with W.computed_once(dedupe_events(N.flatten_events(valid_day(spark, tables_dir, day)))) as batch:
+        _require_valid(batch, "events", day)
+        W.replace_event_day(wh, batch, day)
     return W.merge_log(wh, name, M.top_users_daily_batch(M.user_activity_day(wh.facts(), prev)),
                        J.LOG_KEYS[name])
 
 
-# Backfills over the whole span of the stored facts unless a range is given.
-def _fact_span(facts: DataFrame) -> tuple[dt.date, dt.date]:
-    day = dates.event_date("created_at")
-    row = facts.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-    return row.lo, row.hi
-
-
+# Backfills over the whole span of the stored facts; either end of the range may be given.
 def _backfilled(spark, name: str, rows: DataFrame) -> DataFrame:
     return W.merge_log(run_warehouse(spark, name), name, rows, J.LOG_KEYS[name])
 
 
 def backfill_top_repos_daily(spark, tables_dir, first=None, last=None):
     facts = stored(spark, tables_dir, "events")
-    if first is None or last is None:
-        first, last = _fact_span(facts)
     return _backfilled(spark, "top_repos_daily_log", J.backfill_top_repos_daily(facts, first, last))
 
 
 def backfill_top_users_daily(spark, tables_dir, first=None, last=None):
     facts = stored(spark, tables_dir, "events")
-    if first is None or last is None:
-        first, last = _fact_span(facts)
     return _backfilled(spark, "top_users_daily_log", J.backfill_top_users_daily(facts, first, last))
 
 
-def _month_span(facts):
-    lo, hi = _fact_span(facts)
-    return dates.month_label(lo), dates.month_label(hi)
-
-
 def backfill_top_repos_monthly(spark, tables_dir, first_month=None, last_month=None):
     facts = stored(spark, tables_dir, "events")
-    if first_month is None or last_month is None:
-        first_month, last_month = _month_span(facts)
     return _backfilled(spark, "top_repos_monthly_log",
                        J.backfill_top_repos_monthly(facts, first_month, last_month))
 
 
 def backfill_top_users_monthly(spark, tables_dir, first_month=None, last_month=None):
     facts = stored(spark, tables_dir, "events")
-    if first_month is None or last_month is None:
-        first_month, last_month = _month_span(facts)
     return _backfilled(spark, "top_users_monthly_log",
                        J.backfill_top_users_monthly(facts, first_month, last_month))
 
 
 def backfill_type_log(spark, tables_dir, first=None, last=None):
     facts = stored(spark, tables_dir, "events")
-    if first is None or last is None:
-        first, last = _fact_span(facts)
     wh = run_warehouse(spark, "backfill_type_log")
     wh.write_table("type_log", J.backfill_type_log_rows(facts, stored(spark, tables_dir, "type_log"),
                                                         first, last))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,18 +28,14 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by `spark.checkpoint.dir`.
 
     Jobs keep reliable checkpoints and scratch tables there, so it must be a
-    filesystem every executor sees. It is read from the session. Only a
-    local-mode session, whose executors share the driver's disk, may run
-    without it: it then gets a fresh folder of its own.
+    filesystem every executor sees. A session without that setting keeps them
+    beside its tables, in the folder named by `spark.sql.warehouse.dir`.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="eventmart-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/eventmart-scratch"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

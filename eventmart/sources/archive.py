@@ -84,7 +84,7 @@ class ArchiveFiles(ArchiveSource):
         df = df.select(F.col("_metadata.file_name").alias("archive_file"),
                        F.col("value").alias("line"))
         if self.spread:
-            df = df.repartition(spark.sparkContext.defaultParallelism)
+            df = df.hint("rebalance")
         return df
 
     def file_names(self, spark, day):
@@ -141,19 +141,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed events from `(archive_file, line)` rows, one row per line.
 
     Adds `archive_date`, `archive_hour` from the file name and `bad_json`,
-    true for a line that is not valid JSON. The JSON parser also flags lines
-    whose values do not fit the declared types; only those flagged lines are
-    checked again for plain JSON validity, so a clean line is parsed once.
+    true for a line that is not exactly one valid JSON value. A line is read as
+    the only element of an array, since the parser ignores text after a plain
+    object. Lines that do not fit the declared types are read again field by
+    field and checked for plain JSON validity; a clean line is parsed once.
     The payload is never materialised. Other columns of `lines` are kept.
     """
     schema = T.StructType(RAW_EVENT.fields + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json("line", schema, {"mode": "PERMISSIVE",
-                                          "columnNameOfCorruptRecord": _CORRUPT})
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    alone = F.concat(F.lit("["), "line", F.lit("]"))
     extra = [c for c in lines.columns if c not in ("archive_file", "line")]
-    df = lines.select(*extra, "archive_file", "line", parsed.alias("_j"))
-    bad = (F.when(F.col("_j").isNull(), F.lit(True))
-           .when(F.col(f"_j.{_CORRUPT}").isNotNull(), F.try_parse_json("line").isNull())
-           .otherwise(F.lit(False)))
+    df = lines.select(*extra, "archive_file", "line",
+                      F.from_json(alone, T.ArrayType(RAW_EVENT), strict).alias("_a"))
+    fits = (F.size("_a") == 1) & F.get("_a", F.lit(0)).isNotNull()
+    by_field = F.from_json("line", schema, {**strict, "columnNameOfCorruptRecord": _CORRUPT}).dropFields(_CORRUPT)
+    df = df.withColumn("_j", F.when(fits, F.get("_a", F.lit(0))).otherwise(by_field)) \
+        .withColumn("_v", F.when(~F.coalesce(fits, F.lit(False)), F.try_parse_json(alone)))
+    bad = F.when(F.coalesce(fits, F.lit(False)), F.lit(False)).otherwise(
+        F.col("_j").isNull() | F.col("_v").isNull() | F.try_variant_get("_v", "$[1]", "variant").isNotNull())
     return df.select(
         *extra,
         "archive_file",

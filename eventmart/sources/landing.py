@@ -34,6 +34,7 @@ LANDED_SCHEMAS = {
 }
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}
 
 
@@ -59,6 +60,15 @@ def write_hourly_csv(df: DataFrame, root: str, entity: str, day: str | dt.date,
      .csv(day_folder(root, entity, day)))
 
 
+def write_empty_hours(spark: SparkSession, root: str, entity: str, day: str | dt.date, columns: list[str],
+                      hours: list[int]) -> None:
+    """A CSV with nothing but the header for each hour in which an entity has no rows."""
+    header = spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    for hour in hours:
+        header.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS) \
+            .csv(f"{day_folder(root, entity, day)}/archive_hour={hour}")
+
+
 def read_typed_csv(spark: SparkSession, root: str, entity: str, day: str | dt.date) -> DataFrame:
     """A day's landed CSVs of one entity, with the header and the declared schema.
 

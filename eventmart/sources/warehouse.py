@@ -23,6 +23,7 @@ leaves the table as it was, and a job may read the partitions it replaces.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -115,6 +116,11 @@ def dimension_bucket(column: str = "id"):
     return F.pmod(F.xxhash64(F.col(column)), F.lit(DIMENSION_BUCKETS)).cast("int")
 
 
+#: Models that are views of a stored table, and that table.
+SHOWN_TABLES = {"staged_events": FACTS, "staged_users": "users", "staged_repos": "repos", "staged_orgs": "orgs",
+                "dim_users": "users", "dim_repos": "repos", "dim_orgs": "orgs"}
+
+
 class Warehouse:
     """Tables of one warehouse root; see the module docstring."""
 
@@ -182,10 +188,10 @@ class Warehouse:
     def _writer(self, name: str, df: DataFrame):
         column = PARTITION_COLUMN[name]
         df = self.with_layout(name, df).select(*stored_schema(name).fieldNames())
-        # Each task writes one file per partition value it holds; nothing is
-        # gathered by value first, since a day can be far larger than a task.
+        # Rebalancing gathers small partition values in one task and splits
+        # large ones, so files follow the size of the data, not the task count.
         order = [column, "id"] if "id" in df.columns else [column]
-        return df.sortWithinPartitions(*order).write.mode("overwrite").partitionBy(column)
+        return df.hint("rebalance", F.col(column)).sortWithinPartitions(*order).write.mode("overwrite").partitionBy(column)
 
     def write_table(self, name: str, df: DataFrame) -> None:
         """Replace table `name` in full with `df`, which must not read the table itself."""
@@ -214,11 +220,15 @@ class Warehouse:
     def publish(self, name: str, df: DataFrame, as_table: bool = True) -> DataFrame:
         """Publish a model under `name`, replacing any earlier version in full.
 
-        A table is written to `published/<name>` and read back; a view is
-        registered as a temporary view of the same name. Either way the
-        returned DataFrame is what readers see.
+        A table is computed into a scratch folder first, so a failure leaves
+        the earlier version readable; it is then copied to `published/<name>`
+        and read back. A view is registered as a temporary view of the same
+        name. Either way the returned DataFrame is what readers see.
         """
         if as_table:
+            scratch = self.path(f"scratch/{name}-{uuid.uuid4().hex[:12]}")
+            df.write.parquet(scratch)
+            df = self.spark.read.parquet(scratch)
             df.write.mode("overwrite").parquet(self.path(f"published/{name}"))
             self._known.add(f"published/{name}")
             df = self.spark.read.parquet(self.path(f"published/{name}"))
@@ -226,4 +236,7 @@ class Warehouse:
         return df
 
     def read_published(self, name: str) -> DataFrame:
+        """A published model, in any session; models that show a stored table read that table."""
+        if name in SHOWN_TABLES:
+            return self.read(SHOWN_TABLES[name])
         return self.spark.read.parquet(self.path(f"published/{name}"))

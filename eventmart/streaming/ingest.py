@@ -38,9 +38,12 @@ def ingest_new_archives(source: ArchiveSource, warehouse: Warehouse, checkpoint:
                         ) -> IngestResult:
     """Process every archive file not yet seen by the checkpoint, then stop.
 
-    The first day that cannot load stops the stream with its error, recorded
+    A day is loaded as a whole, and the days loaded after it are applied once
+    more from their staged batches, so files may arrive in any order.
+
+    The first day that is rejected stops the stream with its error, recorded
     in the result; the tables stay as the previous day left them and the
-    failed batch is retried on the next start.
+    failed batch is retried on the next start. Any other failure is raised.
     """
     spark = configure(warehouse.spark)
     result = IngestResult()
@@ -50,10 +53,16 @@ def ingest_new_archives(source: ArchiveSource, warehouse: Warehouse, checkpoint:
             F.to_date(F.regexp_extract("archive_file", FILE_PATTERN, 1)).alias("day"))
             .where(F.col("day").isNotNull()).distinct().collect())
         for day in days:
-            if build_models:
-                J.daily_refresh(source, warehouse, day)
-            else:
+            try:
                 J.load_day(source, warehouse, day)
+            except J.LoadRejected as err:
+                result.error = str(err)
+                raise
+            later = J.staged_days_after(warehouse, day)
+            for other in later:
+                J.apply_staged_day(warehouse, other)
+            for other in [day, *later] if build_models else []:
+                J.build_daily_models(warehouse, other)
             result.loaded_days.append(day)
 
     query = (source.stream(spark, max_files_per_trigger).select("archive_file")
@@ -63,8 +72,9 @@ def ingest_new_archives(source: ArchiveSource, warehouse: Warehouse, checkpoint:
              .start())
     try:
         query.awaitTermination()
-    except StreamingQueryException as err:
-        result.error = str(err)
+    except StreamingQueryException:
+        if result.error is None:
+            raise
     return result
 
 

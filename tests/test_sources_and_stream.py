@@ -118,8 +118,10 @@ def test_odd_tables_load(spark, data_root):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
-    assert named.type_log_duplicates(spark, odd).count() >= 0
-    assert named.dangling_references(spark, odd).count() >= 0
+    log = spark.read.parquet(f"{odd}/type_count_log.parquet")
+    repeated = log.groupBy("type", "created_on").count().where("count > 1").count()
+    assert named.type_log_duplicates(spark, odd).select("type", "created_on").distinct().count() == repeated
+    assert named.dangling_references(spark, odd).columns
     stats = named.archive_file_stats(spark, odd).collect()
     assert sum(r.lines for r in stats) == spark.read.parquet(f"{odd}/archive_lines.parquet").count()
     facts = named.replace_event_day(spark, odd)
