@@ -68,23 +68,26 @@ class Lexicon:
     def similar(self, word: str, edits: int = 1) -> list[str]:
         """Terms at most `edits` edits from the word.
 
-        A state of the word's automaton is a row of edit distances between
-        its prefixes and the path walked in the trie; states without a
-        distance of `edits` or less are dead, and their branches are skipped.
+        The word's automaton is in several states at once: how many of its
+        letters are used up, and by how many edits. A state without edits left
+        only follows its own next letter, so most branches are never entered.
         """
-        terms, todo = [], [(self.trie, tuple(range(len(word) + 1)))]
+        terms, todo = [], [(self.trie, {(0, 0)})]
         while todo:
-            node, state = todo.pop()
-            for letter, child in node.items():
-                if letter == "":
-                    if state[-1] <= edits and len(child) >= SHORTEST:
-                        terms.append(child)
-                    continue
-                row = [state[0] + 1]
-                for i, own in enumerate(word):
-                    row.append(min(row[i] + 1, state[i + 1] + 1, state[i] + (own != letter)))
-                if min(row) <= edits:
-                    todo.append((child, tuple(row)))
+            node, states = todo.pop()
+            term = node.get("")
+            if term and len(term) >= SHORTEST and any(len(word) - i + used <= edits for i, used in states):
+                terms.append(term)
+            free = any(used < edits for _, used in states)
+            for letter in node if free else {word[i] for i, _ in states if i < len(word)} & node.keys():
+                after = {(i + skipped + 1, used + skipped) for i, used in states for skipped in range(edits - used + 1)
+                         if word[i + skipped:i + skipped + 1] == letter}
+                for i, used in states:
+                    for skipped in range(edits - used):
+                        after |= {(i + skipped, used + skipped + 1), (i + skipped + 1, used + skipped + 1)}
+                after = {(i, used) for i, used in after if i <= len(word)}
+                if letter and after:
+                    todo.append((node[letter], after))
         return terms
 
     def finds(self, part: T.Slice) -> Iterator[tuple[int, int, int, float, float]]:
