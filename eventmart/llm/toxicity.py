@@ -14,13 +14,14 @@ keeps at most `TERMS` terms, which bounds the broadcast model.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.llm import texts as T
@@ -100,10 +101,11 @@ class Lexicon:
                 yield int(words.row[i]), start, end, exact, misspelt
 
     def resembling(self, part: T.Slice, words: T.Words) -> np.ndarray:
-        """Words that may be one edit from a term; this spares all others the walk."""
-        likely = _within(self.reduced, words.hash)
-        long = np.flatnonzero(words.ends - words.starts >= SHORTEST)
-        starts, ends = words.starts[long], words.ends[long]
+        """Words that may be one edit from a term; this spares all others the walk. Each different word is tried once."""
+        _, first_seen, same = np.unique(words.hash, return_index=True, return_inverse=True)
+        likely = _within(self.reduced, words.hash[first_seen])
+        long = np.flatnonzero((words.ends - words.starts)[first_seen] >= SHORTEST)
+        starts, ends = words.starts[first_seen[long]], words.ends[first_seen[long]]
         letters = np.flatnonzero((part.data & 0xC0) != 0x80)
         first, last = np.searchsorted(letters, starts), np.searchsorted(letters, ends)
         hashes = T.prefix_hashes(part.data)
@@ -113,7 +115,7 @@ class Lexicon:
             long, starts, ends, first, last = (x[left] for x in (long, starts, ends, first, last))
             near = _within(self.reduced, hashes(starts, ends, letters[first + i], letters[first + i + 1]))
             likely[long[near]] = True
-        return likely
+        return likely[same]
 
 
 def _hash_set(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -185,6 +187,10 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["word", "clean", "toxic"])
 
 
+def _x_log_x(x: Column) -> Column:
+    return F.when(x > 0, x * F.log(x)).otherwise(0.0)
+
+
 def _neighbours(lexicon: Broadcast) -> Callable:
     """For each word, the terms at most one edit away with the word's own counts."""
 
@@ -221,10 +227,15 @@ def learn(documents: DataFrame, labels: DataFrame, label_col: str, id_col: str =
     def odds(toxic_with, clean_with):
         return F.log((toxic_with + 0.5) / (toxic + 1)) - F.log((clean_with + 0.5) / (clean + 1))
 
-    sure = odds(F.col("toxic"), F.col("clean")) / F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    best = counts.where("toxic >= 3").withColumn("sure", sure).where("sure > 2.5") \
-        .select("word", "toxic", "clean", odds(F.col("toxic"), F.col("clean")).alias("odds")) \
-        .orderBy(F.desc("sure"), "word").limit(terms).collect()
+    # The likelihood ratio of each word must be one that chance alone would not reach for any word of the vocabulary.
+    toxic_with, clean_with = F.col("toxic"), F.col("clean")
+    sure = 2 * (_x_log_x(toxic_with) + _x_log_x(clean_with) + _x_log_x(toxic - toxic_with)
+                + _x_log_x(clean - clean_with) - _x_log_x(toxic_with + clean_with)
+                - _x_log_x(toxic + clean - toxic_with - clean_with)
+                - _x_log_x(F.lit(toxic)) - _x_log_x(F.lit(clean)) + _x_log_x(F.lit(toxic + clean)))
+    best = counts.withColumn("sure", sure).withColumn("odds", odds(toxic_with, clean_with)) \
+        .where((F.col("odds") > 0) & (F.col("sure") > 2 * math.log(max(counts.count(), 2)))) \
+        .select("word", "odds").orderBy(F.desc("sure"), "word").limit(terms).collect()
     lexicon = Lexicon({r["word"]: r["odds"] for r in best})
     # What a misspelling is worth shows in how clean documents use the words one edit from a term.
     near = documents.sparkSession.sparkContext.broadcast(lexicon)
