@@ -91,3 +91,45 @@ def join_user_profile(counts: DataFrame, users: DataFrame) -> DataFrame:
     broadcast, when AQE measures them small enough).
     """
     return counts.join(users, counts["actor_id"] == users["id"], "inner")
+
+
+def active_counts_by_day(facts: DataFrame) -> DataFrame:
+    """How many different users and repositories were active on each day, and in the 7 and 30 days ending on it.
+
+    An id that is active on a day counts from then on for as many days as the
+    window has, or until its next active day, which takes over. So each active
+    day is counted once, however long the windows are. Days without events
+    have rows too.
+    """
+    active = facts.select(event_date("created_at").alias("day"), F.inline(F.array(
+        F.struct(F.lit("users").alias("kind"), F.col("actor_id").alias("id")),
+        F.struct(F.lit("repos").alias("kind"), F.col("repo_id").alias("id"))))).where("id is not null").distinct()
+    until_next = F.date_diff(F.lead("day").over(Window.partitionBy("kind", "id").orderBy("day")), "day")
+    spells = active.select("kind", "day", F.least(F.coalesce(until_next, F.lit(30)), F.lit(30)).alias("lasts")) \
+        .groupBy("kind", "day", "lasts").agg(F.count(F.lit(1)).alias("ids"))
+    steps = spells.select("kind", "day", "lasts", "ids", F.explode(F.array(*map(F.lit, (1, 7, 30)))).alias("days"))
+    steps = steps.select("kind", "days", F.inline(F.array(
+        F.struct(F.col("day").alias("created_on"), F.col("ids").alias("change")),
+        F.struct(F.date_add("day", F.least("lasts", "days")).alias("created_on"), (-F.col("ids")).alias("change")))))
+    names = [(kind, days) for kind in ("users", "repos") for days in (1, 7, 30)]
+    changes = steps.groupBy("created_on").agg(*[
+        F.sum(F.when((F.col("kind") == kind) & (F.col("days") == days), F.col("change"))).alias(f"{kind}_{days}d")
+        for kind, days in names])
+    span = facts.agg(F.min(event_date("created_at")).alias("first"), F.max(event_date("created_at")).alias("last"))
+    calendar = span.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("created_on"))
+    # One row per day is left, so a running sum over all of them is small.
+    so_far = Window.orderBy("created_on").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return calendar.join(changes, "created_on", "left").select("created_on", *[
+        F.coalesce(F.sum(f"{kind}_{days}d").over(so_far), F.lit(0)).cast("bigint").alias(f"{kind}_{days}d")
+        for kind, days in names])
+
+
+def wide_events(facts: DataFrame, users: DataFrame, repos: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Each fact with the current names of its user, repository and organization; NULL where none is stored."""
+    named = facts.withColumn("created_on", event_date("created_at"))
+    for key, dimension, column, name in (("actor_id", users, "login", "actor_login"),
+                                         ("repo_id", repos, "name", "repo_name"),
+                                         ("org_id", orgs, "login", "org_login")):
+        named = named.join(dimension.select(F.col("id").alias(key), F.col(column).alias(name)), key, "left")
+    return named.select("id", "type", "public", "created_at", "created_on", "actor_id", "actor_login",
+                        "repo_id", "repo_name", "org_id", "org_login")

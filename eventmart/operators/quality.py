@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.dates import as_date, event_date
@@ -57,17 +57,10 @@ def _missing_text(c):
     return F.col(c).isNull() | (F.col(c) == F.lit(""))
 
 
-def validate_archive_day(parsed: DataFrame) -> DataFrame:
-    """`(entity, column_name, violations)` for what would break a load of the lines.
-
-    `('line', 'json')` counts lines that are not valid JSON. Over the other
-    lines, events count NULL, absent or empty required values (an id that is
-    not a whole number counts too); users, repos and orgs count them per
-    present object. Only non-zero counts are returned.
-    """
+def _faults(parsed: DataFrame) -> dict[tuple[str, str], Column]:
+    """What makes a line break a load, by entity and column."""
     ok = ~F.col("bad_json")
-    labels: list[tuple[str, str, str]] = [("line", "json", "line__json")]
-    aggs = [_count_if(F.col("bad_json")).alias("line__json")]
+    faults = {("line", "json"): F.col("bad_json")}
     event_missing = {
         "id": event_id("id").isNull(),
         "type": _missing_text("type"),
@@ -77,16 +70,54 @@ def validate_archive_day(parsed: DataFrame) -> DataFrame:
         "created_at": F.col("created_at").isNull(),
     }
     for c, miss in event_missing.items():
-        labels.append(("events", c, f"events__{c}"))
-        aggs.append(_count_if(ok & miss).alias(f"events__{c}"))
+        faults["events", c] = ok & miss
     for entity, obj in ENTITY_OBJECT.items():
         is_present = ok & present(parsed, obj)
         for c in REQUIRED[entity]:
             field = f"{obj}.{c}"
-            miss = F.col(field).isNull() if c == "id" else _missing_text(field)
-            labels.append((entity, c, f"{entity}__{c}"))
-            aggs.append(_count_if(is_present & miss).alias(f"{entity}__{c}"))
-    return _unpivot(parsed.agg(*aggs), labels).where(F.col("violations") > 0)
+            faults[entity, c] = is_present & (F.col(field).isNull() if c == "id" else _missing_text(field))
+    return faults
+
+
+def validate_archive_day(parsed: DataFrame) -> DataFrame:
+    """`(entity, column_name, violations)` for what would break a load of the lines.
+
+    `('line', 'json')` counts lines that are not valid JSON. Over the other
+    lines, events count NULL, absent or empty required values (an id that is
+    not a whole number counts too); users, repos and orgs count them per
+    present object. Only non-zero counts are returned.
+    """
+    faults = _faults(parsed)
+    counts = parsed.agg(*[_count_if(fault).alias(f"{e}__{c}") for (e, c), fault in faults.items()])
+    return _unpivot(counts, [(e, c, f"{e}__{c}") for e, c in faults]).where(F.col("violations") > 0)
+
+
+def daily_load_report(parsed: DataFrame) -> DataFrame:
+    """One row per archive day: its missing hours, what a load of it stages, and why it is rejected.
+
+    Each day is judged by its own files. A rejected day writes nothing, so its
+    counts are 0 and it has no fact days. All days are read in one pass.
+    """
+    faults = _faults(parsed)
+    staged = {"events": event_id("id")} | {
+        entity: F.when(present(parsed, obj), F.col(f"{obj}.id")) for entity, obj in ENTITY_OBJECT.items()}
+    days = parsed.where(F.col("archive_date").isNotNull()).groupBy("archive_date").agg(
+        F.collect_set("archive_hour").alias("hours"),
+        F.collect_set(event_date("created_at")).alias("dates"),
+        *[F.count_distinct(key).alias(f"staged_{entity}") for entity, key in staged.items()],
+        *[_count_if(fault).alias(f"{e}__{c}") for (e, c), fault in faults.items()])
+    reasons = F.array_compact(F.array(*[
+        F.when(F.col(f"{e}__{c}") > 0, F.concat(F.lit(f"{e}.{c}="), F.col(f"{e}__{c}").cast("string")))
+        for e, c in faults]))
+    days = days.withColumn("violations", F.array_sort(reasons)).withColumn("rejected", F.size("violations") > 0)
+    fact_days = F.array_sort(F.array_union(F.array("archive_date"), "dates"))
+    return days.select(
+        "archive_date",
+        F.array_except(F.sequence(F.lit(0), F.lit(23)), "hours").alias("missing_hours"),
+        *[F.when(F.col("rejected"), F.lit(0)).otherwise(F.col(f"staged_{e}")).cast("bigint").alias(f"staged_{e}")
+          for e in ("events", "users", "repos", "orgs")],
+        F.when(F.col("rejected"), F.array().cast("array<date>")).otherwise(fact_days).alias("fact_days"),
+        "rejected", "violations")
 
 
 def batch_violations(batch: DataFrame, entity: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions import dates
+from eventmart.operators import activity as A
 from eventmart.operators import maintenance as W
 from eventmart.operators import normalize as N
 from eventmart.operators import quality as Q
@@ -432,3 +433,19 @@ def daily_activity_rollup(spark, tables_dir, day=REPORT_DAY):
     `day - 30` (no upper bound): the one scan the daily models derive from."""
     facts = stored(spark, tables_dir, "events")
     return _published(spark, "activity_rollup", M.activity_rollup(facts, day, 30))
+
+
+def active_counts_by_day(spark, tables_dir):
+    """Different users and repositories active per day and in the 7 and 30 days ending on it."""
+    return A.active_counts_by_day(stored(spark, tables_dir, "events"))
+
+
+def wide_events(spark, tables_dir):
+    """The facts with current user, repository and organization names, published as one table."""
+    return _published(spark, "wide_events", A.wide_events(*(stored(spark, tables_dir, n)
+                                                            for n in ("events", "users", "repos", "orgs"))))
+
+
+def daily_load_report(spark, tables_dir):
+    """Per archive day: missing hours, rows staged, fact days written, and why it is rejected if it is."""
+    return Q.daily_load_report(parse_lines(archive(tables_dir).lines(configure(spark))))

@@ -333,6 +333,29 @@ UNION ALL SELECT NULL, repo_id, NULL, created_on, COUNT(*), 'repo_id' FROM kept
 UNION ALL SELECT NULL, NULL, type, created_on, COUNT(*), 'type' FROM kept GROUP BY type, created_on"""
 
 # Entry point name -> reference SQL.
+ACTIVE_COUNTS_BY_DAY = """
+WITH seen AS (SELECT DISTINCT CAST(created_at AS DATE) AS day, actor_id, repo_id FROM stored_events),
+     days AS (SELECT CAST(UNNEST(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS created_on FROM seen)
+SELECT created_on,
+       COUNT(DISTINCT actor_id) FILTER (day = created_on) AS users_1d,
+       COUNT(DISTINCT actor_id) FILTER (day > created_on - 7) AS users_7d,
+       COUNT(DISTINCT actor_id) AS users_30d,
+       COUNT(DISTINCT repo_id) FILTER (day = created_on) AS repos_1d,
+       COUNT(DISTINCT repo_id) FILTER (day > created_on - 7) AS repos_7d,
+       COUNT(DISTINCT repo_id) AS repos_30d
+FROM days LEFT JOIN seen ON day BETWEEN created_on - 29 AND created_on
+GROUP BY created_on
+"""
+
+WIDE_EVENTS = """
+SELECT e.id, e.type, e.public, e.created_at, CAST(e.created_at AS DATE) AS created_on, e.actor_id,
+       u.login AS actor_login, e.repo_id, r.name AS repo_name, e.org_id, o.login AS org_login
+FROM stored_events e
+LEFT JOIN stored_users u ON u.id = e.actor_id
+LEFT JOIN stored_repos r ON r.id = e.repo_id
+LEFT JOIN stored_orgs o ON o.id = e.org_id
+"""
+
 BY_QUERY: dict[str, str] = {
     "repo_activity_day": REPO_ACTIVITY_DAY,
     "repo_activity_7d": REPO_ACTIVITY_7D,
@@ -391,4 +414,6 @@ BY_QUERY: dict[str, str] = {
     "land_hourly_csv": LAND_HOURLY_CSV,
     "daily_activity_rollup": DAILY_ACTIVITY_ROLLUP,
     "build_daily_models": TOP_USERS_7D,
+    "active_counts_by_day": ACTIVE_COUNTS_BY_DAY,
+    "wide_events": WIDE_EVENTS,
 }
