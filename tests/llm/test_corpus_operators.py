@@ -100,6 +100,17 @@ def test_shared_passages_are_found_and_cut(documents, corpus):
     assert passages.shared_passages(empty(documents)).count() == 0
 
 
+def test_copies_are_found_whoever_else_holds_their_parts(spark):
+    rng = random.Random(5)
+    copied = prose(rng, 50)
+    # Earlier texts quote every stretch of 30 words of the passage, but none holds all of it.
+    quotes = [" ".join(prose(rng, 40) + copied[i:i + 30] + prose(rng, 40)) for i in range(0, 21, 2)]
+    whole = [" ".join(prose(rng, 59) + [f"before{i}"] + copied + [f"after{i}"] + prose(rng, 59)) for i in range(2)]
+    frame = spark.createDataFrame(list(enumerate(quotes + whole)), "doc_id long, text string")
+    found = [r for r in passages.shared_passages(frame).collect() if r.doc_id == 12]
+    assert [(r.source, r.first_word, r.n_words, r.likeness) for r in found] == [(11, 60, 50, 1.0)]
+
+
 def test_contamination_matches_brute_force(spark, documents, corpus):
     texts = dict(corpus)
     words = texts[38].split()
