@@ -111,6 +111,21 @@ def test_copies_are_found_whoever_else_holds_their_parts(spark):
     assert [(r.source, r.first_word, r.n_words, r.likeness) for r in found] == [(11, 60, 50, 1.0)]
 
 
+def test_loosely_similar_text_does_not_hide_a_passage(spark):
+    names = itertools.count()
+    copied = [f"same{next(names)}" for _ in range(60)]
+    forms = [[f"form{next(names)}" for _ in range(3)] for _ in range(30)]
+    texts = []
+    for _ in range(2):
+        # Invented forms: three words of each line stay, five are filled in anew.
+        loose = [w for form in forms for w in form + [f"new{next(names)}" for _ in range(5)]]
+        texts.append(" ".join(loose[:120] + copied[:30] + [f"typo{next(names)}"] + copied[31:] + loose[120:]))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = passages.shared_passages(frame).collect()
+    assert len(found) == 1 and found[0].first_word <= 120 and found[0].first_word + found[0].n_words >= 180
+    assert found[0].n_words < 80 and found[0].likeness >= 0.8
+
+
 def test_contamination_matches_brute_force(spark, documents, corpus):
     texts = dict(corpus)
     words = texts[38].split()
