@@ -126,6 +126,21 @@ def test_loosely_similar_text_does_not_hide_a_passage(spark):
     assert found[0].n_words < 80 and found[0].likeness >= 0.8
 
 
+@pytest.mark.parametrize("every, least", [(5, 0.9), (7, 0.95), (10, 0.99), (20, 1.0)])
+def test_most_passages_with_changed_words_are_found(spark, every, least):
+    rng, names, rows = random.Random(every), itertools.count(), []
+    for i in range(200):
+        copied = [f"same{next(names)}" for _ in range(rng.randint(50, 80) // every * every + every - 1)]
+        for side in range(2):
+            # Invented texts around the passage, and every so many words of it changed.
+            around = [f"own{next(names)}" for _ in range(100)]
+            own = [f"new{next(names)}" if side and k % every == every - 1 else w for k, w in enumerate(copied)]
+            rows.append((2 * i + side, " ".join(around[:50] + own + around[50:])))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.source == r.doc_id - 1 and r.likeness >= 0.8 for r in found)
+    assert len({r.doc_id for r in found}) >= least * 200
+
+
 def test_contamination_matches_brute_force(spark, documents, corpus):
     texts = dict(corpus)
     words = texts[38].split()
