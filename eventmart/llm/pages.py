@@ -104,7 +104,10 @@ def blocks(html: str) -> list[Block]:
 
 
 def best_path(found: list[Block]) -> str:
-    """The innermost container with most of the page's running text; empty if there is none."""
+    """The container of the article: the innermost one with most of the page's running text, and what leads up to it.
+
+    Empty if there is no running text.
+    """
     inside: dict[tuple[str, ...], int] = {}
     for block in found:
         if not block.aside:
@@ -113,7 +116,25 @@ def best_path(found: list[Block]) -> str:
                 inside[block.path[:depth]] = inside.get(block.path[:depth], 0) + weight
     enough = 0.7 * max(inside.values(), default=0)
     good = [path for path, weight in inside.items() if weight and weight >= enough]
-    return ">".join(max(good, key=len, default=()))
+    return ">".join(_with_lead(found, max(good, key=len, default=())))
+
+
+def _with_lead(found: list[Block], path: tuple[str, ...]) -> tuple[str, ...]:
+    """The outermost container that adds only parts of the article, such as its headline and lead, to those below a path.
+
+    Links and blocks marked as something else show that a container holds more
+    than the article; within an article element, marked blocks are expected.
+    """
+    best = path
+    for depth in range(len(path) - 1, 0, -1):
+        added = [b for b in found if b.path[:depth] == path[:depth] and b.path[:len(best)] != best]
+        own = [b for b in added if not b.aside]
+        in_article = any(name.split(".")[0] == "article" for name in path[:depth])
+        if len(own) < len(added) and not in_article or sum(len(b.text) - 2 * b.linked for b in own) < 0:
+            break
+        if own:
+            best = path[:depth]
+    return best
 
 
 def text_at(found: list[Block], path: str) -> str:

@@ -266,6 +266,16 @@ def test_pages_give_their_article(spark):
     assert pages.extract(empty(frame)).count() == 0
 
 
+@pytest.mark.parametrize("share", ["", "<div class=share>Send this to a friend</div>"])
+def test_headline_and_lead_belong_to_the_article(share):
+    body = "<p>Running text of the article, which goes on for a while.</p>" * 5
+    page = f"""<body><nav><a href=x>Menu</a></nav><article><h1>Headline</h1><p>The lead.</p>{share}<div class=body>{body}</div>
+        </article><div><a href=y>Other article</a> <a href=z>And another</a></div></body>"""
+    found = pages.blocks(page)
+    text = pages.text_at(found, pages.best_path(found)).split("\n")
+    assert text[:2] == ["Headline", "The lead."] and len(text) == 7 and text[2].startswith("Running")
+
+
 def test_languages_of_odd_texts(spark, documents):
     texts = [("aa", "kalo mine kalo ruta " * 5), ("bb", "xizu pevo xizu pexi " * 5), (None, "zzz")] * 2
     known = spark.createDataFrame(texts, "lang string, text string")
