@@ -9,10 +9,10 @@ the ends of pieces, together say. Where (nearly) all occurrences of a phrase run
 on into one longer phrase, the path has no fork there, and the two are compacted
 to the longer.
 
-Most edges are rare and no part of any result. A first pass counts words and word
-pairs by their hashes. An edge is cut, like at the end of a piece, before a pair
-that is surely too rare, which changes no count of a frequent phrase. What the
-pass leaves is a bitmap of fixed size; false hits in it only cost time.
+Most edges are rare and no part of any result. A first pass counts phrases by
+their hashes alone. An edge is cut, like at the end of a piece, where its
+beginning is surely too rare, which changes no count of a frequent phrase. What
+the pass leaves is a bitmap of fixed size; false hits in it only cost time.
 """
 
 from __future__ import annotations
@@ -34,9 +34,11 @@ LEAST = 30
 #: Percent of a phrase's occurrences that lie in one longer phrase which then stands for both.
 COMPACTED = 80
 MOST = 2000
-#: Size of the bitmap of frequent words and pairs, in bits: 8 MB.
-BITS = 1 << 26
+#: Size of the bitmap of frequent phrases, in bits: 16 MB.
+BITS = 1 << 27
 _CHUNK = 1 << 16
+#: Text whose phrases one step counts.
+SHARE_BYTES = 4 << 20
 #: Parts in which a language's phrases are ranked before the best of them are ranked together.
 _SHARES = 64
 
@@ -45,28 +47,57 @@ WORDS = ~SEPARATORS & ~np.isin(np.arange(256), [0x20, 0x09])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _pieces(part: T.Slice, langs: np.ndarray) -> tuple[T.Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, whether the next word follows in the same piece, and the hashes of each word and word pair with its language."""
+def _beginnings(part: T.Slice, langs: np.ndarray) -> tuple[T.Words, list[tuple[np.ndarray, np.ndarray]]]:
+    """The words, and for 1 to `LONGEST` words the places from which a piece has so many on, with their joint hashes."""
     words = T.words(part, WORDS)
     breaks = np.concatenate([[0], np.cumsum(SEPARATORS[part.data])])
     follows = np.zeros(len(words.hash), bool)
     follows[:-1] = (words.row[1:] == words.row[:-1]) & (breaks[words.starts[1:]] == breaks[words.ends[:-1]])
-    single = T.mix(words.hash + langs[part.first:part.last][words.row])
-    pair = T.mix(single * _BASE + np.append(words.hash[1:], np.zeros(min(1, len(words.hash)), np.uint64)))
-    return words, follows, single, pair
+    at, key = np.arange(len(words.hash)), T.mix(words.hash + langs[part.first:part.last][words.row])
+    found = [(at, key)]
+    for size in range(1, LONGEST):
+        on = follows[at + size - 1]
+        at = at[on]
+        key = T.mix(key[on] * _BASE + words.hash[at + size])
+        found.append((at, key))
+    return words, found
 
 
 def _lang_hashes(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("lang_hash").to_numpy().view(np.uint64)
 
 
-def _small_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word and word pair of a slice occurs, by hash."""
-    for batch in batches:
-        for part in T.slices(T.column(batch, "text")):
-            _, follows, single, pair = _pieces(part, _lang_hashes(batch))
-            keys, counts = np.unique(np.concatenate([single, pair[follows]]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(T.signed(keys)), pa.array(counts)], names=["key", "n"])
+def _small_counts(shares: int, least: int) -> Callable:
+    """The hashes of all phrases in each slice, four bytes each, `least` times at most, in shares by their first bits."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in T.slices(T.column(batch, "text")):
+                _, found = _beginnings(part, _lang_hashes(batch))
+                keys, counts = np.unique(np.concatenate([key for _, key in found]), return_counts=True)
+                keys = np.repeat(keys, np.minimum(counts, least))
+                share = (keys >> np.uint64(32)).astype(np.int64) * shares >> 32
+                bounds = np.searchsorted(share, np.arange(shares + 1)).astype(np.int32) * 4
+                held = pa.BinaryArray.from_buffers(pa.binary(), shares, [None, pa.py_buffer(bounds), pa.py_buffer(keys.astype(np.uint32))])
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(shares)), held], names=["share", "keys"])
+
+    return find
+
+
+def _frequent_bits(least: int) -> Callable:
+    """The places in the bitmap of all hashes that a share holds `least` times or more."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "share"):
+            share, keys = table.column("share").to_numpy(), table.column("keys").to_pylist()
+            bounds = np.append(np.flatnonzero(np.diff(share, prepend=-1)), len(share))
+            for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                found, counts = np.unique(np.frombuffer(b"".join(keys[first:last]), np.uint32), return_counts=True)
+                bits = np.unique(found[counts >= least].astype(np.int64) % BITS)
+                yield pa.RecordBatch.from_arrays([pa.array(bits // _CHUNK), pa.array((bits % _CHUNK).astype(np.int32))],
+                                                 names=["chunk", "bit"])
+
+    return find
 
 
 def _bitmap_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,11 +113,11 @@ def _bitmap_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def frequent_bitmap(source: DataFrame, least: int) -> np.ndarray:
-    """A packed bitmap with a bit for the hash of every word and word pair that occurs `least` times or more."""
-    bit = F.pmod("key", F.lit(BITS))
-    chunks = source.select("text", "lang_hash").mapInArrow(_small_counts, "key long, n long") \
-        .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least) \
-        .select(F.expr(f"pmod(key, {BITS}) div {_CHUNK}").alias("chunk"), (bit % _CHUNK).cast("int").alias("bit")) \
+    """A packed bitmap with a bit for the hash of every phrase that occurs `least` times or more."""
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shares = max(64, size // SHARE_BYTES)
+    chunks = source.select("text", "lang_hash").mapInArrow(_small_counts(shares, least), "share long, keys binary") \
+        .repartition("share").sortWithinPartitions("share").mapInArrow(_frequent_bits(least), "chunk long, bit int") \
         .repartition("chunk").sortWithinPartitions("chunk").mapInArrow(_bitmap_chunks, "chunk long, bits binary").toArrow()
     bitmap = np.zeros((BITS // _CHUNK, _CHUNK // 8), np.uint8)
     for chunk, bits in zip(chunks.column("chunk").to_pylist(), chunks.column("bits").to_pylist()):
@@ -103,7 +134,7 @@ def _spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def _edges(shared: Broadcast) -> Callable:
-    """The edges of each slice with their counts; an empty phrase counts the words that are too rare for any."""
+    """The edges of each slice with their counts; an empty phrase counts all words of a language."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = shared.value
@@ -115,19 +146,18 @@ def _edges(shared: Broadcast) -> Callable:
         for batch in batches:
             langs = _lang_hashes(batch)
             for part in T.slices(T.column(batch, "text")):
-                words, follows, single, pair = _pieces(part, langs)
-                n = len(single)
+                words, found = _beginnings(part, langs)
+                n = len(words.hash)
                 if not n:
                     continue
-                on, size = follows & known(pair), known(single).astype(np.int64)
-                key, going = single.copy(), size > 0
-                for step in range(1, LONGEST):
-                    going = going & np.append(on[step - 1:], np.zeros(min(step - 1, n), bool))[:n]
-                    at = np.flatnonzero(going)
-                    key[at] = T.mix(key[at] * _BASE + words.hash[at + step])
-                    size[at] += 1
-                key[size == 0] = langs[part.first:part.last][words.row[size == 0]]
-                _, first, counts = np.unique(key, return_index=True, return_counts=True)
+                size, edge = np.zeros(n, np.int64), np.zeros(n, np.uint64)
+                for longer, (at, key) in enumerate(found):
+                    on = (size[at] == longer) & known(key)
+                    size[at[on]] = longer + 1
+                    edge[at[on]] = key[on]
+                used = np.flatnonzero(size)
+                _, first, counts = np.unique(edge[used], return_index=True, return_counts=True)
+                first = used[first]
                 # The words of the slice in lower case, one blank after each, so that a phrase is one span.
                 length = words.ends - words.starts
                 begin = np.concatenate([[0], np.cumsum(length + 1)])
@@ -135,10 +165,14 @@ def _edges(shared: Broadcast) -> Callable:
                 shift = np.repeat(words.starts - begin[:-1], length)
                 to = np.arange(len(shift)) + np.repeat(np.arange(n), length)
                 plain[to] = T.FOLD[part.data[to + shift]]
-                spans = np.where(size[first] > 0, begin[first + size[first]] - begin[first] - 1, 0)
+                spans = begin[first + size[first]] - begin[first] - 1
+                _, lang_row, lang = np.unique(langs[part.first:part.last], return_index=True, return_inverse=True)
+                total = np.bincount(lang, np.diff(words.bounds)).astype(np.int64)
+                take, none = np.concatenate([words.row[first], lang_row]) + part.first, np.zeros(len(total), np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("lang").take(pa.array(words.row[first] + part.first)), _spans(plain, begin[first], spans),
-                     pa.array(counts)], names=["lang", "phrase", "n"])
+                    [batch.column("lang").take(pa.array(take)),
+                     _spans(plain, np.concatenate([begin[first], none]), np.concatenate([spans, none])),
+                     pa.array(np.concatenate([counts, total]))], names=["lang", "phrase", "n"])
 
     return find
 
@@ -149,14 +183,13 @@ def phrase_counts(documents: DataFrame, text_col: str, lang_col: str, least: int
     source = documents.where(F.col(text_col).isNotNull()) \
         .select(F.col(text_col).alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"))
     shared = source.sparkSession.sparkContext.broadcast(frequent_bitmap(source, least))
-    edges = stored(source.mapInArrow(_edges(shared), "lang string, phrase string, n long")
-                   .groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "edges")
+    edges = source.mapInArrow(_edges(shared), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     # An edge passes through each of the shorter phrases it begins with.
     words = F.split("phrase", " ")
     beginnings = F.transform(F.sequence(F.lit(1), F.size(words)), lambda k: F.array_join(F.slice(words, 1, k), " "))
-    counts = edges.where("phrase <> ''").select("lang", F.explode(beginnings).alias("phrase"), "n") \
-        .groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-    return stored(counts, "phrases"), edges.groupBy("lang").agg(F.sum("n").alias("n"))
+    counts = stored(edges.select("lang", F.explode(beginnings).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
+                    .where((F.col("a") >= least) | (F.col("phrase") == "")), "phrases")
+    return counts.where("phrase <> ''"), counts.where("phrase = ''").select("lang", F.col("a").alias("n"))
 
 
 def collocations(documents: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = LEAST,
