@@ -30,6 +30,9 @@ from eventmart.schemas import RAW_EVENT
 FILE_PATTERN = r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$"
 HOURS = range(24)
 _CORRUPT = "_corrupt_record"
+#: Follows every line when it is parsed; a line that hides it is not one JSON value.
+_END = "\\u0001end of line"
+_END_READ = "\u0001end of line"
 LINE_SCHEMA = T.StructType([T.StructField("archive_file", T.StringType()),
                             T.StructField("line", T.StringType())])
 _BINARY_FILE = T.StructType([T.StructField("path", T.StringType()),
@@ -142,23 +145,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Adds `archive_date`, `archive_hour` from the file name and `bad_json`,
     true for a line that is not exactly one valid JSON value. A line is read as
-    the only element of an array, since the parser ignores text after a plain
-    object. Lines that do not fit the declared types are read again field by
-    field and checked for plain JSON validity; a clean line is parsed once.
+    the first of two elements of an array, since the parser ignores text after
+    the value that it reads; the second one shows that it read everything. Lines
+    that do not fit the declared types are read again field by field and checked
+    for plain JSON validity; a clean line is parsed once.
     The payload is never materialised. Other columns of `lines` are kept.
     """
     schema = T.StructType(RAW_EVENT.fields + [T.StructField(_CORRUPT, T.StringType())])
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    alone = F.concat(F.lit("["), "line", F.lit("]"))
+    alone = F.concat(F.lit("["), "line", F.lit(f',{{"type":"{_END}"}}]'))
     extra = [c for c in lines.columns if c not in ("archive_file", "line")]
     df = lines.select(*extra, "archive_file", "line",
                       F.from_json(alone, T.ArrayType(RAW_EVENT), strict).alias("_a"))
-    fits = (F.size("_a") == 1) & F.get("_a", F.lit(0)).isNotNull()
+    fits = (F.size("_a") == 2) & F.get("_a", F.lit(0)).isNotNull() & (F.get("_a", F.lit(1))["type"] == F.lit(_END_READ))
     by_field = F.from_json("line", schema, {**strict, "columnNameOfCorruptRecord": _CORRUPT}).dropFields(_CORRUPT)
     df = df.withColumn("_j", F.when(fits, F.get("_a", F.lit(0))).otherwise(by_field)) \
         .withColumn("_v", F.when(~F.coalesce(fits, F.lit(False)), F.try_parse_json(alone)))
     bad = F.when(F.coalesce(fits, F.lit(False)), F.lit(False)).otherwise(
-        F.col("_j").isNull() | F.col("_v").isNull() | F.try_variant_get("_v", "$[1]", "variant").isNotNull())
+        F.col("_j").isNull() | F.col("_v").isNull() | F.try_variant_get("_v", "$[2]", "variant").isNotNull()
+        | ~F.coalesce(F.try_variant_get("_v", "$[1].type", "string") == F.lit(_END_READ), F.lit(False)))
     return df.select(
         *extra,
         "archive_file",

@@ -46,7 +46,8 @@ def test_a_late_file_gives_the_tables_of_one_run(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line, bad", [
-    ('{"id": "1"} tail', True), ('{"id": "1"} {"id": "2"}', True), ('{"id": "1"}, {"id": "2"}', True),
+    ('{"id": "1"} tail', True), ('{"id": "1"}] tail', True), ('{"id": "1"}], "x": [1', True), ('{"id": "1", "actor": 5}] tail', True),
+    ('{"id": "1"} {"id": "2"}', True), ('{"id": "1"}, {"id": "2"}', True),
     ("{'id': '1'}", True), ('{"id": NaN}', True), ('{"id": "1"', True), ("", True),
     ('{"id": "1"}', False), ('{"id": "1", "actor": 5}', False), (event_line(1), False)])
 def test_only_one_valid_json_value_is_a_line(spark, line, bad):
