@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.dates import as_date, previous_month_start
 from eventmart.operators.activity import with_event_date
 from eventmart.schemas import EVENT_COLUMNS
+from eventmart.sources.landing import ENTITIES, read_staged_day, write_staged_day
 from eventmart.sources.warehouse import FACTS, PARTITION_COLUMN, Warehouse
 
 
@@ -166,12 +167,21 @@ def apply_retention(warehouse: Warehouse, run_date: str | dt.date) -> list[dt.da
     """Empty every fact partition dated before the cutoff; return the days purged.
 
     Only partition values are listed; no fact row is read or rewritten.
-    Dimensions and logs are never purged.
+    Dimensions and logs are never purged. The cutoff is recorded first, so no
+    later load brings purged facts back, and the staged copies of archive days
+    before it are emptied too.
     """
     cutoff = retention_cutoff(run_date)
+    warehouse.set_purged_before(cutoff)
     old = (warehouse.read(FACTS).where(F.col("created_on") < F.lit(cutoff))
            .select("created_on").distinct().collect())
     days = sorted(r.created_on for r in old)
     for day in days:
         warehouse.clear_day(day)
+    for day in warehouse.loads():
+        if day < cutoff:
+            for entity in ENTITIES:
+                empty = read_staged_day(warehouse.spark, warehouse.path("staged"), entity, day).limit(0)
+                write_staged_day(warehouse.spark.createDataFrame([], empty.schema), warehouse.path("staged"), entity, day)
+            warehouse.record_load(day, [])
     return days

@@ -79,6 +79,12 @@ def _faults(parsed: DataFrame) -> dict[tuple[str, str], Column]:
     return faults
 
 
+def fault_names(parsed: DataFrame) -> Column:
+    """Every reason for which `validate_archive_day` counts a line, as sorted `entity.column_name` texts."""
+    return F.array_sort(F.array_compact(F.array(*[
+        F.when(fault, F.lit(f"{entity}.{column}")) for (entity, column), fault in _faults(parsed).items()])))
+
+
 def validate_archive_day(parsed: DataFrame) -> DataFrame:
     """`(entity, column_name, violations)` for what would break a load of the lines.
 
@@ -221,9 +227,7 @@ def type_log_drift(facts: DataFrame, type_log: DataFrame) -> DataFrame:
     """
     recount = (facts.groupBy("type", event_date("created_at").alias("created_on"))
                .agg(F.count(F.lit(1)).alias("fact_count")))
-    # One row per type and day is kept for the bounds and the comparison alike.
-    recount = recount.persist()
-    bounds = recount.agg(F.min("created_on").alias("lo"), F.max("created_on").alias("hi")).first()
+    bounds = facts.agg(event_date(F.min("created_at")).alias("lo"), event_date(F.max("created_at")).alias("hi")).first()
     if bounds is None or bounds.lo is None:
         return recount.select("type", "created_on", F.lit(0).cast("bigint").alias("log_count"),
                               "fact_count").limit(0)

@@ -12,7 +12,6 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,30 +85,51 @@ def stage_batches(warehouse: Warehouse, batches: dict[str, DataFrame], day) -> d
 
 
 def apply_batches(warehouse: Warehouse, staged: dict[str, DataFrame], day) -> list[dt.date]:
-    """Replace the fact day and upsert the three dimensions."""
-    touched = W.replace_event_day(warehouse, staged["events"].select(*EVENT_COLUMNS), day)
-    dims = {entity: staged[entity].select(*columns) for entity, columns in DIMENSION_COLUMNS.items()}
+    """Replace the fact day and upsert the three dimensions, as if days were loaded in their order."""
+    day = dates.as_date(day)
+    batches = in_date_order(warehouse, staged, day)
+    touched = W.replace_event_day(warehouse, batches["events"].select(*EVENT_COLUMNS), day)
+    dims = {entity: batches[entity].select(*columns) for entity, columns in DIMENSION_COLUMNS.items()}
     buckets = W.touched_buckets(warehouse, dims)
     for entity, batch in dims.items():
         W.upsert_dimension(warehouse, entity, batch, buckets[entity])
+    supplied = A.with_event_date(staged["events"]).select("created_on").distinct().collect()
+    warehouse.record_load(day, sorted({day, *(r.created_on for r in supplied)}))
     return touched
 
 
-def staged_days_after(warehouse: Warehouse, day) -> list[dt.date]:
-    """The days after `day` that were loaded before, in order."""
-    try:
-        staged = warehouse.spark.read.parquet(f"{warehouse.path('staged')}/events")
-    except AnalysisException:
-        return []
-    found = staged.select(F.col("archive_date").cast("date").alias("day")).distinct().where(F.col("day") > F.lit(day))
-    return sorted(r.day for r in found.collect())
-
+def in_date_order(warehouse: Warehouse, staged: dict[str, DataFrame], day: dt.date) -> dict[str, DataFrame]:
+    """The batches of `day` as they take effect beside the days already loaded after it.
 
-def apply_staged_day(warehouse: Warehouse, day) -> list[dt.date]:
-    """Apply the staged batches of an earlier load once more, without parsing its archive."""
-    root = warehouse.path("staged")
-    return apply_batches(warehouse, {e: landing.read_staged_day(warehouse.spark, root, e, day)
-                                     for e in landing.ENTITIES}, day)
+    A later day has the last word on the events and dimension rows that it
+    holds, and on the facts dated on itself; its events dated `day` are kept.
+    So a day that is loaded late changes nothing but what it supplies, and no
+    other day is loaded again. Purged facts stay purged, and a day before the
+    purge only adds dimension rows that are not there yet.
+    """
+    spark, root = warehouse.spark, warehouse.path("staged")
+    out, cutoff = dict(staged), warehouse.purged_before()
+    later = {d: days for d, days in warehouse.loads().items() if d > day}
+
+    def staged_later(entity: str, days) -> DataFrame:
+        return N.union_batches(*(landing.read_staged_day(spark, root, entity, d) for d in days))
+
+    if later:
+        events = A.with_event_date(staged["events"].select(*EVENT_COLUMNS))
+        out["events"] = events.where(~F.col("created_on").isin(sorted(later))) \
+            .join(staged_later("events", later).select("id"), "id", "left_anti").select(*EVENT_COLUMNS)
+        suppliers = [d for d, days in later.items() if day in days]
+        if suppliers:
+            kept = A.with_event_date(staged_later("events", suppliers).select(*EVENT_COLUMNS)).where(F.col("created_on") == F.lit(day))
+            out["events"] = out["events"].unionByName(dedupe_events(kept.select(*EVENT_COLUMNS)))
+        for entity in DIMENSION_COLUMNS:
+            out[entity] = staged[entity].join(staged_later(entity, later).select("id"), "id", "left_anti")
+    if cutoff is not None:
+        out["events"] = A.with_event_date(out["events"]).where(F.col("created_on") >= F.lit(cutoff)).select(*EVENT_COLUMNS)
+        if day < cutoff:
+            for entity in DIMENSION_COLUMNS:
+                out[entity] = out[entity].join(warehouse.read(entity).select("id"), "id", "left_anti")
+    return out
 
 
 def load_day(source: ArchiveSource, warehouse: Warehouse, day) -> DayLoad:
@@ -118,12 +138,14 @@ def load_day(source: ArchiveSource, warehouse: Warehouse, day) -> DayLoad:
     The parsed day is persisted, so every step parses the JSON once. If any
     check fails, `LoadRejected` is raised before any table is written.
     """
-    spark = warehouse.spark
-    day = dates.as_date(day)
-    gaps = [r.archive_hour for r in missing_hours(source, spark, day).collect()]
+    return _load(warehouse, parse_lines(source.lines(warehouse.spark, dates.as_date(day))), source, dates.as_date(day))
+
+
+def _load(warehouse: Warehouse, parsed: DataFrame, source: ArchiveSource, day: dt.date) -> DayLoad:
+    gaps = [r.archive_hour for r in missing_hours(source, warehouse.spark, day).collect()]
     if gaps:
         log.warning("archive day %s has no file for hours %s", day, gaps)
-    parsed = parse_lines(source.lines(spark, day)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     batches: dict[str, DataFrame] = {}
     try:
         batches = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in day_batches(parsed).items()}
@@ -140,15 +162,58 @@ def load_day(source: ArchiveSource, warehouse: Warehouse, day) -> DayLoad:
     return DayLoad(day, gaps, touched)
 
 
+def salvage_day(source: ArchiveSource, warehouse: Warehouse, day) -> DataFrame:
+    """Load the sound lines of a day that `load_day` rejects; return the others with their reasons.
+
+    A faulty line is left out whole. The lines left out are kept in the
+    quarantine of their day, `(archive_file, line, reasons)`, where a rerun
+    replaces them. A day without faulty lines loads as usual.
+    """
+    day = dates.as_date(day)
+    parsed = parse_lines(source.lines(warehouse.spark, day).withColumn("text", F.col("line")))
+    judged = parsed.withColumn("reasons", Q.fault_names(parsed))
+    faulty = judged.where(F.size("reasons") > 0).select("archive_file", F.col("text").alias("line"), "reasons")
+    path = warehouse.path(f"quarantine/archive_date={day.isoformat()}")
+    faulty.write.mode("overwrite").parquet(path)
+    _load(warehouse, judged.where(F.size("reasons") == 0).drop("text", "reasons"), source, day)
+    return warehouse.spark.read.schema(faulty.schema).parquet(path)
+
+
+def load_late_files(source: ArchiveSource, warehouse: Warehouse, day) -> DataFrame:
+    """Load a day again after files of it arrived late, and correct the type log.
+
+    Returns `(type, created_on, cnt_before, cnt_after)` for every daily count
+    that changed, 0 where there are no facts.
+    """
+    def counts(label: str) -> DataFrame:
+        # Written, since the facts behind them are about to change.
+        return warehouse.publish(f"late_{label}", A.count_by_day(warehouse.facts(), "type", f"cnt_{label}"))
+
+    before = counts("before")
+    load_day(source, warehouse, day)
+    changed = before.join(counts("after"), ["type", "created_on"], "full") \
+        .select("type", "created_on", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("cnt_before", "cnt_after"))) \
+        .where(F.col("cnt_before") != F.col("cnt_after"))
+    corrected = warehouse.publish("late_corrections", changed)
+    W.merge_log(warehouse, "type_log", corrected.select("type", "created_on", F.col("cnt_after").alias("cnt_event_type")),
+                LOG_KEYS["type_log"])
+    return corrected
+
+
 # Daily models.
 def build_daily_models(warehouse: Warehouse, day) -> dict[str, DataFrame]:
     """Rebuild the 25 daily models and merge the three daily logs for `day`.
 
     Counts, leaderboards and totals are published as tables that any later
     session can read; the models that only show a stored table are views of it.
-    Counts are written once and read back by the models built on them.
+    Counts are written once and read back by the models built on them. All
+    results become valid together, or none if one of them fails.
     """
-    day = dates.as_date(day)
+    with warehouse.release():
+        return _daily_models(warehouse, dates.as_date(day))
+
+
+def _daily_models(warehouse: Warehouse, day: dt.date) -> dict[str, DataFrame]:
     facts = warehouse.facts()
     users = warehouse.read("users")
     out: dict[str, DataFrame] = {}
@@ -212,7 +277,12 @@ def daily_refresh(source: ArchiveSource, warehouse: Warehouse, day) -> DayLoad:
 
 # Monthly close.
 def build_monthly_models(warehouse: Warehouse, day) -> dict[str, DataFrame]:
-    """Leaderboards and type totals of the month before `day`'s month."""
+    """Leaderboards and type totals of the month before `day`'s month, valid together like the daily ones."""
+    with warehouse.release():
+        return _monthly_models(warehouse, day)
+
+
+def _monthly_models(warehouse: Warehouse, day) -> dict[str, DataFrame]:
     facts = warehouse.facts()
     out = {}
     # One scan of the month for both leaderboards; the rollup is written once.
@@ -234,6 +304,31 @@ def build_monthly_models(warehouse: Warehouse, day) -> dict[str, DataFrame]:
     return out
 
 
+#: The leaderboards and type totals that dashboards read, with their item and count columns.
+MARTS = {
+    **{f"top_repos_{p}": ("repo_id", "cnt_event_repo") for p in ("day", "7d", "30d", "month")},
+    **{f"top_users_{p}": ("actor_id", "cnt_event_user") for p in ("day", "7d", "30d")},
+    "top_users_month": ("actor_id", "cnt_event_actor"),
+    **{f"type_counts_{p}": ("type", "cnt_event_type") for p in ("day", "7d", "30d", "month")},
+}
+
+
+def publish_dashboard_marts(warehouse: Warehouse, day) -> DataFrame:
+    """Publish all leaderboards and type totals for `day` at once; return them as readers see them.
+
+    `(mart, item, events)`, one row per mart row. Dashboards never see the marts
+    of two days mixed: all twelve change together. The dimensions beside them
+    are read from the warehouse's own tables (`dim_users`, `dim_repos`, `dim_orgs`).
+    """
+    with warehouse.release():
+        build_daily_models(warehouse, day)
+        build_monthly_models(warehouse, day)
+    return N.union_batches(*(
+        warehouse.read_published(name).select(F.lit(name).alias("mart"), F.col(item).cast("string").alias("item"),
+                                              F.col(count).alias("events"))
+        for name, (item, count) in MARTS.items()))
+
+
 def monthly_close(warehouse: Warehouse, run_date) -> list[dt.date]:
     """On run date L: build the monthly models for D = L - 1, then purge old facts.
 

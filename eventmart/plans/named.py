@@ -27,6 +27,7 @@ from eventmart.operators import maintenance as W
 from eventmart.operators import normalize as N
 from eventmart.operators import quality as Q
 from eventmart.operators.dedupe import dedupe_dimension, dedupe_events
+from eventmart.operators.history import NAME_COLUMN, name_history as history_of
 from eventmart.plans import jobs as J
 from eventmart.plans import models as M
 from eventmart.schemas import DIMENSION_COLUMNS, EVENT_COLUMNS
@@ -449,3 +450,19 @@ def wide_events(spark, tables_dir):
 def daily_load_report(spark, tables_dir):
     """Per archive day: missing hours, rows staged, fact days written, and why it is rejected if it is."""
     return Q.daily_load_report(parse_lines(archive(tables_dir).lines(configure(spark))))
+
+
+def name_history(spark, tables_dir):
+    """Every name of every user, repository and organization with the time it was valid, published as a table."""
+    known = {entity: stored(spark, tables_dir, entity) for entity in NAME_COLUMN}
+    return _published(spark, "name_history", history_of(parse_lines(archive(tables_dir).lines(configure(spark))), known))
+
+
+def publish_dashboard_marts(spark, tables_dir, day=REPORT_DAY):
+    """All leaderboards and type totals for `day`, published together and read back."""
+    return J.publish_dashboard_marts(loaded_warehouse(spark, tables_dir, "publish_dashboard_marts"), day)
+
+
+def salvage_rejected_day(spark, tables_dir, day=REJECTED_DAY):
+    """The lines of `day` that cannot be loaded, with their reasons; the others are loaded."""
+    return J.salvage_day(archive(tables_dir), loaded_warehouse(spark, tables_dir, "salvage_rejected_day"), day)

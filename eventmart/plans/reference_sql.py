@@ -356,7 +356,50 @@ LEFT JOIN stored_repos r ON r.id = e.repo_id
 LEFT JOIN stored_orgs o ON o.id = e.org_id
 """
 
+# Every line of all archive files; a line that is not valid JSON gives no row.
+_SIGHTED = "\nUNION ALL ".join(
+    f"SELECT '{label}' AS entity, CAST(j->'{obj}'->>'id' AS BIGINT) AS id, NULLIF(j->'{obj}'->>'{column}', '') AS name, "
+    f"CAST(j->>'created_at' AS TIMESTAMPTZ) AS seen_at, TRY_CAST(j->>'id' AS BIGINT) AS event_id FROM j"
+    for label, obj, column in (("user", "actor", "login"), ("repo", "repo", "name"), ("org", "org", "login")))
+NAME_HISTORY = f"""WITH j AS (SELECT CAST(line AS JSON) AS j FROM archive_lines WHERE json_valid(line)),
+seen AS (
+  SELECT DISTINCT * FROM ({_SIGHTED}) WHERE id IS NOT NULL AND name IS NOT NULL AND seen_at IS NOT NULL AND event_id IS NOT NULL
+  UNION ALL SELECT DISTINCT 'user', id, login, NULL, NULL FROM stored_users WHERE id IS NOT NULL AND login <> ''
+  UNION ALL SELECT DISTINCT 'repo', id, name, NULL, NULL FROM stored_repos WHERE id IS NOT NULL AND name <> ''
+  UNION ALL SELECT DISTINCT 'org', id, login, NULL, NULL FROM stored_orgs WHERE id IS NOT NULL AND login <> ''
+), runs AS (
+  SELECT * FROM seen WINDOW w AS (PARTITION BY entity, id ORDER BY seen_at NULLS FIRST, event_id, name)
+  QUALIFY lag(name) OVER w IS DISTINCT FROM name
+)
+SELECT entity, id, row_number() OVER w AS version, name, seen_at AS valid_from, lead(seen_at) OVER w AS valid_to FROM runs
+WINDOW w AS (PARTITION BY entity, id ORDER BY seen_at NULLS FIRST, event_id, name)"""
+
+_REP_LOG_PERIODS = {
+    "type_counts_7d": f"created_on BETWEEN DATE '{REP}' - INTERVAL 7 DAY AND DATE '{REP}'",
+    "type_counts_30d": f"created_on BETWEEN DATE '{REP}' - INTERVAL 30 DAY AND DATE '{REP}'",
+    "type_counts_month": f"created_on >= date_trunc('month', DATE '{REP}') - INTERVAL 1 MONTH "
+                         f"AND created_on < date_trunc('month', DATE '{REP}')"}
+PUBLISH_DASHBOARD_MARTS = " UNION ALL ".join(
+    [f"SELECT '{mart}' AS mart, CAST({item} AS VARCHAR) AS item, {count} AS events FROM ({sql})" for mart, item, count, sql in (
+        ("top_repos_day", "repo_id", "cnt_event_repo", TOP_REPOS_DAY), ("top_repos_7d", "repo_id", "cnt_event_repo", TOP_REPOS_7D),
+        ("top_repos_30d", "repo_id", "cnt_event_repo", TOP_REPOS_30D), ("top_repos_month", "repo_id", "cnt_event_repo", TOP_REPOS_MONTH),
+        ("top_users_day", "actor_id", "cnt_event_user", TOP_USERS_DAY), ("top_users_7d", "actor_id", "cnt_event_user", TOP_USERS_7D),
+        ("top_users_30d", "actor_id", "cnt_event_user", TOP_USERS_30D), ("top_users_month", "actor_id", "cnt_event_actor", TOP_USERS_MONTH),
+        ("type_counts_day", "type", "cnt_event_type", f"WITH {merged_type_log(REP)} SELECT * FROM log WHERE created_on = DATE '{REP}'"))]
+    + [f"SELECT '{mart}', type, cnt_event_type FROM ({type_sum(REP, period)})" for mart, period in _REP_LOG_PERIODS.items()])
+
+SALVAGE_REJECTED_DAY = (
+    f"WITH l AS (SELECT row_number() OVER () AS n, archive_file, line, json_valid(line) AS ok FROM archive_lines "
+    f"WHERE starts_with(archive_file, '{REJ}-')), j AS (SELECT n, CAST(line AS JSON) AS j FROM l WHERE ok), "
+    f"v AS (SELECT n, 'line.json' AS reason FROM l WHERE NOT ok "
+    + "".join(f"UNION ALL SELECT n, '{e}.{c}' FROM j WHERE ({p}) AND ({m}) " for e, c, m, p in _REQUIRED_CHECKS)
+    + ") SELECT archive_file, line, list_sort(list(reason)) AS reasons FROM v JOIN l USING (n) GROUP BY n, archive_file, line")
+
+
 BY_QUERY: dict[str, str] = {
+    "name_history": NAME_HISTORY,
+    "publish_dashboard_marts": PUBLISH_DASHBOARD_MARTS,
+    "salvage_rejected_day": SALVAGE_REJECTED_DAY,
     "repo_activity_day": REPO_ACTIVITY_DAY,
     "repo_activity_7d": REPO_ACTIVITY_7D,
     "repo_activity_30d": REPO_ACTIVITY_30D,

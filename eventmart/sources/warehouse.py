@@ -9,8 +9,12 @@ Layout under `root`:
   `bucket=N/` (a hash of the id);
 * `type_log/` and the four leaderboard logs - history tables, under
   `created_on=` or `created_month=`;
-* `published/<name>/` - models published as tables;
-* `staged/<entity>/archive_date=YYYY-MM-DD/` - a day's deduplicated batch.
+* `published/<name>/a|b/` - models published as tables, and in
+  `published_index/a|b/` which of the two versions readers take;
+* `quarantine/archive_date=YYYY-MM-DD/` - lines that a salvaged day left out;
+* `staged/<entity>/archive_date=YYYY-MM-DD/` - a day's deduplicated batch;
+* `loads/archive_date=YYYY-MM-DD/` - the fact days that a loaded archive day
+  supplied, and `retention/` - the days before which facts were purged.
 
 Every table is partitioned: facts and daily logs by UTC day, monthly logs
 by month, dimensions by a hash bucket of their id. Tables are rewritten,
@@ -23,7 +27,9 @@ leaves the table as it was, and a job may read the partitions it replaces.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -121,6 +127,18 @@ SHOWN_TABLES = {"staged_events": FACTS, "staged_users": "users", "staged_repos":
                 "dim_users": "users", "dim_repos": "repos", "dim_orgs": "orgs"}
 
 
+INDEX = T.StructType([T.StructField("number", T.LongType()), T.StructField("name", T.StringType()),
+                      T.StructField("folder", T.StringType())])
+_OTHER = {"a": "b", "b": "a"}
+
+
+class _Release(NamedTuple):
+    """The folders valid before a release, and what it has written so far: folder and rows by name."""
+
+    valid: dict[str, str]
+    written: dict[str, tuple[str, DataFrame]]
+
+
 class Warehouse:
     """Tables of one warehouse root; see the module docstring."""
 
@@ -128,6 +146,7 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self._known: set[str] = set()
+        self._release: _Release | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -217,26 +236,97 @@ class Warehouse:
         empty = self.spark.createDataFrame([], schemas.EVENTS)
         empty.write.mode("overwrite").parquet(f"{self.path(FACTS)}/created_on={as_date(day).isoformat()}")
 
+    # What was loaded and purged.
+    def loads(self) -> dict[dt.date, set[dt.date]]:
+        """Every loaded archive day whose staged copy is kept, with the fact days that it supplied."""
+        try:
+            rows = self.spark.read.schema("created_on date, archive_date date").parquet(self.path("loads")).collect()
+        except AnalysisException:
+            return {}
+        found: dict[dt.date, set[dt.date]] = {}
+        for row in rows:
+            found.setdefault(row.archive_date, set()).add(row.created_on)
+        return found
+
+    def record_load(self, day: dt.date, fact_days: list[dt.date]) -> None:
+        """Record which fact days the staged batch of `day` supplied; none if the batch is gone."""
+        self.spark.createDataFrame([(d,) for d in fact_days], "created_on date").coalesce(1) \
+            .write.mode("overwrite").parquet(self.path(f"loads/archive_date={day.isoformat()}"))
+
+    def purged_before(self) -> dt.date | None:
+        """The day before which facts have been purged for good, if any have."""
+        try:
+            return self.spark.read.schema("cutoff date").parquet(self.path("retention")).agg(F.max("cutoff")).first()[0]
+        except AnalysisException:
+            return None
+
+    def set_purged_before(self, cutoff: dt.date) -> None:
+        """Record a purge, so that a day loaded again later does not bring purged facts back."""
+        self.spark.createDataFrame([(cutoff,)], "cutoff date").coalesce(1).write.mode("append").parquet(self.path("retention"))
+
+    # Publishing. Each result has two folders, written in turn, and so has the
+    # index that says which of them is valid.
+    def _index(self) -> tuple[int, str, dict[str, str]]:
+        """The newest index: its number, its folder, and the valid folder of every published result."""
+        newest: tuple[int, str, dict[str, str]] = (0, "b", {})
+        for folder in ("a", "b"):
+            try:
+                rows = self.spark.read.schema(INDEX).parquet(self.path(f"published_index/{folder}")).collect()
+            except AnalysisException:
+                continue
+            if rows and rows[0].number > newest[0]:
+                newest = (rows[0].number, folder, {r.name: r.folder for r in rows})
+        return newest
+
+    @contextmanager
+    def release(self) -> Iterator[None]:
+        """Results published inside become valid together, at the end.
+
+        If anything fails before, readers keep the former version of all of them.
+        """
+        if self._release is not None:
+            yield
+            return
+        number, index_folder, valid = self._index()
+        self._release = _Release(valid, {})
+        try:
+            yield
+            done = self._release.written
+            if done:
+                rows = [(number + 1, *entry) for entry in sorted({**valid, **{n: f for n, (f, _) in done.items()}}.items())]
+                # One small file, which appears as a whole or not at all.
+                self.spark.createDataFrame(rows, INDEX).coalesce(1).write.mode("overwrite") \
+                    .parquet(self.path(f"published_index/{_OTHER[index_folder]}"))
+            for name, (_, df) in done.items():
+                df.createOrReplaceTempView(name)
+        finally:
+            self._release = None
+
     def publish(self, name: str, df: DataFrame, as_table: bool = True) -> DataFrame:
         """Publish a model under `name`, replacing any earlier version in full.
 
-        A table is computed into a scratch folder first, so a failure leaves
-        the earlier version readable; it is then copied to `published/<name>`
-        and read back. A view is registered as a temporary view of the same
-        name. Either way the returned DataFrame is what readers see.
+        A table is written once, into the folder that readers do not use, and
+        becomes valid when it is complete. Whoever reads the former version
+        can finish until the next publishing. A view is registered as a
+        temporary view of the same name. Either way the returned DataFrame is
+        what readers will see.
         """
-        if as_table:
-            scratch = self.path(f"scratch/{name}-{uuid.uuid4().hex[:12]}")
-            df.write.parquet(scratch)
-            df = self.spark.read.parquet(scratch)
-            df.write.mode("overwrite").parquet(self.path(f"published/{name}"))
-            self._known.add(f"published/{name}")
-            df = self.spark.read.parquet(self.path(f"published/{name}"))
-        df.createOrReplaceTempView(name)
+        if not as_table:
+            df.createOrReplaceTempView(name)
+            return df
+        with self.release():
+            folder = _OTHER[self._release.valid.get(name, "b")]
+            path = self.path(f"published/{name}/{folder}")
+            df.write.mode("overwrite").parquet(path)
+            df = self.spark.read.schema(df.schema).parquet(path)
+            self._release.written[name] = (folder, df)
         return df
 
     def read_published(self, name: str) -> DataFrame:
         """A published model, in any session; models that show a stored table read that table."""
         if name in SHOWN_TABLES:
             return self.read(SHOWN_TABLES[name])
-        return self.spark.read.parquet(self.path(f"published/{name}"))
+        folder = self._index()[2].get(name)
+        if folder is None:
+            raise LookupError(f"no result named {name} is published in {self.root}")
+        return self.spark.read.parquet(self.path(f"published/{name}/{folder}"))

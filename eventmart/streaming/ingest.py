@@ -38,8 +38,10 @@ def ingest_new_archives(source: ArchiveSource, warehouse: Warehouse, checkpoint:
                         ) -> IngestResult:
     """Process every archive file not yet seen by the checkpoint, then stop.
 
-    A day is loaded as a whole, and the days loaded after it are applied once
-    more from their staged batches, so files may arrive in any order.
+    A day is loaded as a whole and takes effect as if the days were loaded in
+    their order, so files may arrive in any order. Only the days with new files
+    are read. The models are rebuilt once per batch, for the newest loaded day;
+    the logs are corrected for every fact day that changed.
 
     The first day that is rejected stops the stream with its error, recorded
     in the result; the tables stay as the previous day left them and the
@@ -52,18 +54,18 @@ def ingest_new_archives(source: ArchiveSource, warehouse: Warehouse, checkpoint:
         days = sorted(r.day for r in batch.select(
             F.to_date(F.regexp_extract("archive_file", FILE_PATTERN, 1)).alias("day"))
             .where(F.col("day").isNotNull()).distinct().collect())
+        touched: set[dt.date] = set()
         for day in days:
             try:
-                J.load_day(source, warehouse, day)
+                touched.update(J.load_day(source, warehouse, day).touched_days)
             except J.LoadRejected as err:
                 result.error = str(err)
-                raise
-            later = J.staged_days_after(warehouse, day)
-            for other in later:
-                J.apply_staged_day(warehouse, other)
-            for other in [day, *later] if build_models else []:
-                J.build_daily_models(warehouse, other)
+                break
             result.loaded_days.append(day)
+        if build_models and touched:
+            refresh_models(warehouse, touched)
+        if result.error:
+            raise RuntimeError(result.error)
 
     query = (source.stream(spark, max_files_per_trigger).select("archive_file")
              .writeStream.foreachBatch(load_touched_days)
@@ -78,6 +80,12 @@ def ingest_new_archives(source: ArchiveSource, warehouse: Warehouse, checkpoint:
     return result
 
 
+def refresh_models(warehouse: Warehouse, changed: set[dt.date]) -> None:
+    """Correct the daily logs of the changed fact days and rebuild the models of the newest loaded day."""
+    J.backfill_logs(warehouse, min(changed), max(changed))
+    J.build_daily_models(warehouse, max(warehouse.loads(), default=max(changed)))
+
+
 def ingest_new_archives_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the exported archive lines into a fresh copy of the exported
     warehouse; returns the fact table once the stream stops."""
