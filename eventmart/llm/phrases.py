@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart.llm import texts as T
-from eventmart.llm.groups import whole_groups
+from eventmart.llm.bitmaps import frequent_bitmap, known
 from eventmart.llm.scratch import stored
 
 LONGEST = 4
@@ -34,11 +34,6 @@ LEAST = 30
 #: Percent of a phrase's occurrences that lie in one longer phrase which then stands for both.
 COMPACTED = 80
 MOST = 2000
-#: Size of the bitmap of frequent phrases, in bits: 16 MB.
-BITS = 1 << 27
-_CHUNK = 1 << 16
-#: Text whose phrases one step counts.
-SHARE_BYTES = 4 << 20
 #: Parts in which a language's phrases are ranked before the best of them are ranked together.
 _SHARES = 64
 
@@ -67,62 +62,10 @@ def _lang_hashes(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("lang_hash").to_numpy().view(np.uint64)
 
 
-def _small_counts(shares: int, least: int) -> Callable:
-    """The hashes of all phrases in each slice, four bytes each, `least` times at most, in shares by their first bits."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in T.slices(T.column(batch, "text")):
-                _, found = _beginnings(part, _lang_hashes(batch))
-                keys, counts = np.unique(np.concatenate([key for _, key in found]), return_counts=True)
-                keys = np.repeat(keys, np.minimum(counts, least))
-                share = (keys >> np.uint64(32)).astype(np.int64) * shares >> 32
-                bounds = np.searchsorted(share, np.arange(shares + 1)).astype(np.int32) * 4
-                held = pa.BinaryArray.from_buffers(pa.binary(), shares, [None, pa.py_buffer(bounds), pa.py_buffer(keys.astype(np.uint32))])
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(shares)), held], names=["share", "keys"])
-
-    return find
-
-
-def _frequent_bits(least: int) -> Callable:
-    """The places in the bitmap of all hashes that a share holds `least` times or more."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "share"):
-            share, keys = table.column("share").to_numpy(), table.column("keys").to_pylist()
-            bounds = np.append(np.flatnonzero(np.diff(share, prepend=-1)), len(share))
-            for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                found, counts = np.unique(np.frombuffer(b"".join(keys[first:last]), np.uint32), return_counts=True)
-                bits = np.unique(found[counts >= least].astype(np.int64) % BITS)
-                yield pa.RecordBatch.from_arrays([pa.array(bits // _CHUNK), pa.array((bits % _CHUNK).astype(np.int32))],
-                                                 names=["chunk", "bit"])
-
-    return find
-
-
-def _bitmap_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, "chunk", 20_000):
-        chunk, bit = table.column("chunk").to_numpy(), table.column("bit").to_numpy()
-        first = np.flatnonzero(np.diff(chunk, prepend=-1))
-        packed = []
-        for bits in np.split(bit, first[1:]):
-            own = np.zeros(_CHUNK, bool)
-            own[bits] = True
-            packed.append(np.packbits(own).tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(chunk[first]), pa.array(packed, pa.binary())], names=["chunk", "bits"])
-
-
-def frequent_bitmap(source: DataFrame, least: int) -> np.ndarray:
-    """A packed bitmap with a bit for the hash of every phrase that occurs `least` times or more."""
-    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shares = max(64, size // SHARE_BYTES)
-    chunks = source.select("text", "lang_hash").mapInArrow(_small_counts(shares, least), "share long, keys binary") \
-        .repartition("share").sortWithinPartitions("share").mapInArrow(_frequent_bits(least), "chunk long, bit int") \
-        .repartition("chunk").sortWithinPartitions("chunk").mapInArrow(_bitmap_chunks, "chunk long, bits binary").toArrow()
-    bitmap = np.zeros((BITS // _CHUNK, _CHUNK // 8), np.uint8)
-    for chunk, bits in zip(chunks.column("chunk").to_pylist(), chunks.column("bits").to_pylist()):
-        bitmap[chunk] = np.frombuffer(bits, np.uint8)
-    return bitmap.ravel()
+def _phrase_hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The hashes of all phrases of each slice."""
+    for part in T.slices(T.column(batch, "text")):
+        yield np.concatenate([key for _, key in _beginnings(part, _lang_hashes(batch))[1]])
 
 
 def _spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -138,11 +81,6 @@ def _edges(shared: Broadcast) -> Callable:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = shared.value
-
-        def known(hashes: np.ndarray) -> np.ndarray:
-            bit = (hashes % np.uint64(BITS)).astype(np.int64)
-            return bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 > 0
-
         for batch in batches:
             langs = _lang_hashes(batch)
             for part in T.slices(T.column(batch, "text")):
@@ -152,7 +90,7 @@ def _edges(shared: Broadcast) -> Callable:
                     continue
                 size, edge = np.zeros(n, np.int64), np.zeros(n, np.uint64)
                 for longer, (at, key) in enumerate(found):
-                    on = (size[at] == longer) & known(key)
+                    on = (size[at] == longer) & known(bitmap, key)
                     size[at[on]] = longer + 1
                     edge[at[on]] = key[on]
                 used = np.flatnonzero(size)
@@ -182,7 +120,7 @@ def phrase_counts(documents: DataFrame, text_col: str, lang_col: str, least: int
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
     source = documents.where(F.col(text_col).isNotNull()) \
         .select(F.col(text_col).alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"))
-    shared = source.sparkSession.sparkContext.broadcast(frequent_bitmap(source, least))
+    shared = source.sparkSession.sparkContext.broadcast(frequent_bitmap(source.select("text", "lang_hash"), _phrase_hashes, least))
     edges = source.mapInArrow(_edges(shared), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     # An edge passes through each of the shorter phrases it begins with.
     words = F.split("phrase", " ")

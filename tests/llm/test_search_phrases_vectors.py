@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from eventmart.llm import phrases, search, vectors
+from eventmart.llm import bitmaps, phrases, search, vectors
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 SMALL = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
@@ -95,7 +95,7 @@ def test_collocations_equal_brute_force(documents, texts):
 
 
 def test_a_useless_bitmap_changes_nothing(documents, texts, monkeypatch):
-    monkeypatch.setattr(phrases, "frequent_bitmap", lambda source, least: np.full(phrases.BITS // 8, 255, np.uint8))
+    monkeypatch.setattr(phrases, "frequent_bitmap", lambda *_: np.full(bitmaps.BITS // 8, 255, np.uint8))
     found = phrases.collocations(documents, least=6, most=20)
     assert sorted(map(tuple, found.collect())) == counted_phrases(texts, 6)
 
