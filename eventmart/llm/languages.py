@@ -10,7 +10,6 @@ with the least sum wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ from eventmart.llm import texts as T
 PROFILE = 400
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: Whatever is no letter parts words and reads as a blank.
 _FOLDED = np.where(T.byte_set((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)), T.FOLD, 0x20).astype(np.uint64)
 _MOST = (1 << 24) - 1
@@ -139,7 +137,7 @@ def identify(documents: DataFrame, profiles: DataFrame, id_col: str = "doc_id",
                 best = sums.argmin(axis=1)
                 score = 1 - sums[np.arange(len(best)), best] / np.maximum(most, 1)
                 for i, (b, s) in enumerate(zip(best.tolist(), score.tolist())):
-                    letters = _LETTER.search(texts[part.first + i].as_py())
+                    letters = any(map(str.isalpha, texts[part.first + i].as_py()))
                     names.append(known.value.names[b] if letters else UNKNOWN)
                     scores.append(s if letters else 0.0)
             yield pa.RecordBatch.from_arrays(

@@ -115,9 +115,11 @@ def score_texts(documents: DataFrame, model: NeighbourModel | None, text_col: st
                 score_col: str = "score") -> DataFrame:
     """The documents with a score from 0 to 1 in place of their text.
 
-    Null and empty texts count as alike and score 0. Without a model every text scores 0.5.
+    Null and empty texts count as alike and score 0. Without a model every text
+    scores 0.5. A column that is named like the score gives way to it.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    documents = documents.drop(score_col)
     others = [c for c in documents.columns if c != text_col]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

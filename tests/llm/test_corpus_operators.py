@@ -319,3 +319,15 @@ def test_language_accuracy(spark, data_root):
     rows = languages.document_languages(spark, folder).collect()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in rows)
     assert sum(known[r.doc_id] == r.lang_pred for r in rows) / len(rows) > 0.97
+
+
+def test_number_signs_are_no_letters(spark):
+    known = spark.createDataFrame([(1, "some plain words", "en")], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(1, "\u00bd \u00b2 12"), (2, "\u2167"), (3, "12 words")], "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in languages.identify(asked, languages.learn_profiles(known)).collect()}
+    assert got == {1: "und", 2: "und", 3: "en"}
+
+
+def test_a_column_named_like_the_score_gives_way(spark):
+    frame = spark.createDataFrame([(1, "a text", "old")], "doc_id long, text string, score string")
+    assert [tuple(r) for r in quality.score_texts(frame, None).collect()] == [(1, 0.5)]
