@@ -5,6 +5,10 @@ votes for the path of its best one: the tags and classes from the root down,
 without numbers. Spark counts the votes of each host. Every page is then read
 again at its host's winning path; a page that lacks the path is read at its
 own best one.
+
+A class such as "social" or a form mostly marks something beside the article,
+but `social-science` may name the article itself, and some sites wrap whole
+pages in a form. Such a mark is ignored where it would leave no article.
 """
 
 from __future__ import annotations
@@ -18,13 +22,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.llm.scratch import stored
+
 #: Elements that hold other blocks.
 CONTAINERS = set("""html body main article section div nav header footer aside form ul ol dl table tbody thead
     tr td th figure fieldset details dialog menu center blockquote""".split())
 #: Elements that begin a new block of text.
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address figcaption caption summary legend".split())
 #: Elements that are never part of an article.
-ASIDE = set("nav footer aside form menu dialog fieldset head".split())
+ASIDE = set("nav footer aside menu dialog head".split())
+#: Elements that are seldom part of an article, but may wrap a whole page.
+WRAPPERS = {"form", "fieldset"}
+#: Characters of running text from which a block can be a paragraph of an article.
+PARAGRAPH = 80
 #: Words in a class, id or role that mark something other than the article.
 ASIDE_NAMES = re.compile(r"""(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal
     |newsletter|subscribe|signup|login|share|sharing|social|related|recommend\w*|comments?|disqus|replies|respond
@@ -50,27 +60,37 @@ class Block(NamedTuple):
     linked: int
 
 
-def _container(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
-    """A container's name in a path, and whether it is something other than the article."""
+    @property
+    def running(self) -> int:
+        """Characters of running text; links count against it."""
+        return max(len(self.text) - 2 * self.linked, 0)
+
+
+def _container(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, bool]:
+    """A container's name in a path, and whether it surely or probably is something other than the article."""
     named = {kind.lower(): (a or b or c).lower() for kind, a, b, c in _NAMES.findall(attributes)}
     first = re.sub(r"[\d_-]+", "", (named.get("class", "").split() or [""])[0])
     aside = tag in ASIDE or tag == "header" and not in_article
-    if tag not in ("html", "body", "main", "article"):
-        aside = aside or any(ASIDE_NAMES.search(value) for value in named.values())
-    return f"{tag}.{first}" if first else tag, aside
+    marked = tag not in ("html", "body", "main", "article") and any(ASIDE_NAMES.search(v) for v in named.values())
+    return f"{tag}.{first}" if first else tag, aside, tag in WRAPPERS or marked
 
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, with character references decoded and white space evened."""
-    found: list[Block] = []
-    path: list[tuple[str, str, bool]] = []
+    found: list[tuple[Block, list[int]]] = []
+    path: list[tuple[str, str, bool, int]] = []
     texts: list[str] = []
-    linked, in_link, at = 0, False, 0
+    titles: list[list[int]] = []
+    linked, in_link, at, marks = 0, False, 0, 0
+
+    def around() -> list[int]:
+        return [mark for *_, mark in path if mark]
 
     def close() -> None:
         nonlocal linked
         if texts and (text := " ".join("".join(texts).split())):
-            found.append(Block(tuple(name for _, name, _ in path), any(a for _, _, a in path), text, linked))
+            block = Block(tuple(name for _, name, _, _ in path), any(a for _, _, a, _ in path), text, linked)
+            found.append((block, around()))
         texts.clear()
         linked = 0
 
@@ -91,16 +111,45 @@ def blocks(html: str) -> list[Block]:
             texts.append(" ")
         elif tag in BLOCKS:
             close()
+            if tag in ("h1", "main"):
+                titles.append(around())
             if tag in CONTAINERS:
                 if not ends:
-                    article = any(t in ("article", "main") for t, _, _ in path)
-                    path.append((tag, *_container(tag, markup[4], article)))
-                elif any(t == tag for t, _, _ in path):
+                    article = any(t in ("article", "main") for t, *_ in path)
+                    name, aside, doubtful = _container(tag, markup[4], article)
+                    marks += doubtful
+                    path.append((tag, name, aside, marks * doubtful))
+                elif any(t == tag for t, *_ in path):
                     while path.pop()[0] != tag:
                         pass
     add(html[at:])
     close()
-    return found
+    return _settled(found, titles)
+
+
+def _settled(found: list[tuple[Block, list[int]]], titles: list[list[int]]) -> list[Block]:
+    """The blocks, set aside if a container that is probably no part of the article is around them.
+
+    Blocks and titles come with the numbers of such containers. One with more
+    than half of the page's running text is the article or holds it, if the
+    page's title is in it. On a page without a title, it is if no paragraph is
+    left outside. Long comments are neither.
+    """
+    inside: dict[int, int] = {}
+    for block, marks in found:
+        for mark in marks:
+            inside[mark] = inside.get(mark, 0) + block.running * (not block.aside)
+    half = sum(block.running for block, _ in found if not block.aside) / 2
+    kept: set[int] = set()
+
+    def paragraph_outside(mark: int) -> bool:
+        return any(block.running >= PARAGRAPH and not block.aside and kept.issuperset(marks)
+                   for block, marks in found if mark not in marks)
+
+    for mark in sorted(mark for mark, running in inside.items() if running > half):
+        if any(mark in marks for marks in titles) or not titles and not paragraph_outside(mark):
+            kept.add(mark)
+    return [block._replace(aside=block.aside or not kept.issuperset(marks)) for block, marks in found]
 
 
 def best_path(found: list[Block]) -> str:
@@ -111,12 +160,12 @@ def best_path(found: list[Block]) -> str:
     inside: dict[tuple[str, ...], int] = {}
     for block in found:
         if not block.aside:
-            weight = max(len(block.text) - 2 * block.linked, 0)
+            weight = block.running
             for depth in range(1, len(block.path) + 1):
                 inside[block.path[:depth]] = inside.get(block.path[:depth], 0) + weight
     enough = 0.7 * max(inside.values(), default=0)
     good = [path for path, weight in inside.items() if weight and weight >= enough]
-    return ">".join(_with_lead(found, max(good, key=len, default=())))
+    return " ".join(_with_lead(found, max(good, key=len, default=())))
 
 
 def _with_lead(found: list[Block], path: tuple[str, ...]) -> tuple[str, ...]:
@@ -139,7 +188,7 @@ def _with_lead(found: list[Block], path: tuple[str, ...]) -> tuple[str, ...]:
 
 def text_at(found: list[Block], path: str) -> str:
     """The blocks below a path, without what is no part of an article, one per line."""
-    root = tuple(path.split(">"))
+    root = tuple(path.split(" "))
     return "\n".join(b.text for b in found if not b.aside and b.path[:len(root)] == root)
 
 
@@ -147,14 +196,16 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     """One row per page: id, url, text and n_chars.
 
     Null and empty pages, and pages without running text, have an empty text.
-    Pages without a url form one host.
+    Pages without a url form one host. Repeated rows are extracted and vote one
+    by one. Of paths with equally many votes the last in alphabetical order wins.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                           host.alias("host"))
     votes = source.select("host", "html").mapInArrow(_votes, "host string, path string, votes long") \
         .groupBy("host", "path").agg(F.sum("votes").alias("votes"))
-    winners = votes.groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path"))
+    # Stored, the paths have a known size: Spark then sends them to the pages unless they are too many.
+    winners = stored(votes.groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path")), "host-paths")
     kind = source.schema["id"].dataType.simpleString()
     return source.join(winners, "host", "left").select("id", "url", "html", "path") \
         .mapInArrow(_texts, f"id {kind}, url string, text string, n_chars long") \

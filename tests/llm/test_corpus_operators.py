@@ -276,6 +276,29 @@ def test_headline_and_lead_belong_to_the_article(share):
     assert text[:2] == ["Headline", "The lead."] and len(text) == 7 and text[2].startswith("Running")
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<form id=page><h1>Headline</h1>", "</form>"),
+    ("<div class='social-science'><h1>Headline</h1>", "</div>"),
+    ("<div class='menu-planning-post'>", "</div>"),
+    ("<form><div class='[&>p]:mt-4 post'>", "</div></form>"),
+])
+def test_articles_in_containers_with_misleading_names(before, after):
+    body = "<p>Running text of the article, which goes on for a while, so that it is a whole paragraph of it.</p>" * 5
+    rest = "<div class=comments><p>A reader says hello</p></div><div class=cookies>We use cookies</div>"
+    for page in (f"{before}<nav><a href=x>Menu</a></nav>{body}{rest}{after}", f"{before}{body}{after}{rest}"):
+        found = pages.blocks(page)
+        text = pages.text_at(found, pages.best_path(found)).split("\n")
+        assert text == ["Headline"] * ("Headline" in before) + [body[3:].split("</p>")[0]] * 5
+
+
+def test_comments_longer_than_the_article_stay_out():
+    article = "<div class=post><p>A short article, but still one whole paragraph of text that somebody wrote and put here.</p></div>"
+    comments = "<div class=comments>" + "<p>A reader has very much to say about this article and about others.</p>" * 20 + "</div>"
+    for title in ("", "<h1>Headline</h1>"):
+        found = pages.blocks(f"<body>{title}{article}{comments}</body>")
+        assert "reader" not in pages.text_at(found, pages.best_path(found))
+
+
 def test_languages_of_odd_texts(spark, documents):
     texts = [("aa", "kalo mine kalo ruta " * 5), ("bb", "xizu pevo xizu pexi " * 5), (None, "zzz")] * 2
     known = spark.createDataFrame(texts, "lang string, text string")
