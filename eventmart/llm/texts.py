@@ -161,6 +161,14 @@ def shingles(found: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
 
 
+def run_hashes(words: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function that hashes runs of words: where they begin, and how many words they have."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _power_table(_BASE, len(words) + 1)[:len(words)], out=sums[1:])
+    back = _power_table(_INVERSE, len(words) + 1)
+    return lambda at, size: mix((sums[at + size] - sums[at]) * back[at])
+
+
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each row's values; rows may be empty."""
     sums = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values, dtype=values.dtype)])
