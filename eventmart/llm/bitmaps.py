@@ -82,9 +82,20 @@ def frequent_bitmap(source: DataFrame, hashes: Callable[[pa.RecordBatch], Iterat
     """
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares = max(64, size // SHARE_BYTES)
-    chunks = source.mapInArrow(_small_counts(hashes, shares, least), "share long, keys binary") \
-        .repartition("share").sortWithinPartitions("share").mapInArrow(_frequent_bits(least), "chunk long, bit int") \
-        .repartition("chunk").sortWithinPartitions("chunk").mapInArrow(_bitmap_chunks, "chunk long, bits binary").toArrow()
+    return _packed(source.mapInArrow(_small_counts(hashes, shares, least), "share long, keys binary")
+                   .repartition("share").sortWithinPartitions("share").mapInArrow(_frequent_bits(least), "chunk long, bit int"))
+
+
+def bitmap_of(hashes: DataFrame) -> np.ndarray:
+    """A packed bitmap with a bit for every hash in a frame with one column of longs."""
+    bit = F.col(hashes.columns[0]).bitwiseAND(F.lit(BITS - 1))
+    return _packed(hashes.select(F.floor(bit / _CHUNK).alias("chunk"), (bit % _CHUNK).cast("int").alias("bit")).distinct())
+
+
+def _packed(bits: DataFrame) -> np.ndarray:
+    """The places in the bitmap, set; all of it has a fixed size."""
+    chunks = bits.repartition("chunk").sortWithinPartitions("chunk") \
+        .mapInArrow(_bitmap_chunks, "chunk long, bits binary").toArrow()
     bitmap = np.zeros((BITS // _CHUNK, _CHUNK // 8), np.uint8)
     for chunk, bits in zip(chunks.column("chunk").to_pylist(), chunks.column("bits").to_pylist()):
         bitmap[chunk] = np.frombuffer(bits, np.uint8)
