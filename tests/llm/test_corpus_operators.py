@@ -11,6 +11,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from eventmart.llm import (
@@ -223,7 +224,6 @@ def test_n_best_segmentations_match_brute_force(vocabulary, text):
 
 
 def test_language_model_baseline_and_normalisation(documents, corpus):
-    import numpy as np
     training = documents.where("doc_id % 3 > 0")
     got = {r.doc_id: r for r in language_model.score_texts(documents, training, common_words=5).collect()}
     tokens = {i: [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + [""] for i, t in corpus}
@@ -299,6 +299,29 @@ def test_comments_longer_than_the_article_stay_out():
         assert "reader" not in pages.text_at(found, pages.best_path(found))
 
 
+def test_every_repeated_window_is_covered(spark):
+    """Against brute force: copies of passages with different surroundings, of whole texts, and within one text."""
+    rng = np.random.default_rng(5)
+    texts = [[f"w{i}" for i in rng.integers(0, 3000, rng.integers(40, 400))] for _ in range(60)]
+    for _ in range(150):
+        source = texts[rng.integers(len(texts))]
+        start, size = rng.integers(len(source)), rng.integers(45, 200)
+        own = [f"w{i}" for i in rng.integers(0, 3000, rng.integers(0, 90))]
+        at = rng.integers(len(own) + 1)
+        texts.append(own[:at] + source[start:start + size] + own[at:])
+    texts += [texts[3]] * 20 + [texts[5] + texts[5]]
+    first, expected = {}, set()
+    for i, text in enumerate(texts):
+        for j in range(len(text) - 49):
+            if first.setdefault(tuple(text[j:j + 50]), i) < i:
+                expected.update((i, k) for k in range(j, j + 50))
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = passages.shared_passages(frame).collect()
+    covered = {(r.doc_id, k) for r in rows for k in range(r.first_word, r.first_word + r.n_words)}
+    assert expected and expected <= covered and len(covered) < 1.1 * len(expected)
+    assert all(r.source < r.doc_id for r in rows)
+
+
 def test_languages_of_odd_texts(spark, documents):
     texts = [("aa", "kalo mine kalo ruta " * 5), ("bb", "xizu pevo xizu pexi " * 5), (None, "zzz")] * 2
     known = spark.createDataFrame(texts, "lang string, text string")
