@@ -1,4 +1,4 @@
-"""Language-model scores by context-tree weighting over bytes.
+"""Language-model scores by context-tree weighting over bytes, mixed with word frequencies.
 
 A byte is eight binary decisions. For each decision and each context, from
 none to the `DEPTH` bytes before, a Krichevsky-Trofimov estimate predicts the
@@ -6,21 +6,30 @@ next bit from counts. The context-tree weights mix the estimates of all
 depths: a context stands for itself by its share of the probability that it
 and all deeper contexts together give the training texts.
 
+The tree spells every word, so a long word that it never met costs it dearly,
+while word frequencies give all unknown words one probability. Each token gets
+a weighted mean of both. Which weight suits a text is not known beforehand: its
+score is the mean probability over all `WEIGHTS`, so it is never much below the
+better one of the two.
+
 Counts cover all training texts. The trees below each pair of preceding bytes
-are weighted in separate tasks. Executors receive the most frequent contexts,
-at most `NODES`; where a rarer one is missing, the longest known one decides.
+are weighted in separate tasks, which also answer what follows each context.
+Executors receive the answers for the most frequent grams and words. Tokens with
+any other gram or word are completed by a join, so every context counts.
 
-Texts are read with A-Z as a-z and white space as blanks. A baseline that
-knows only how often each word occurs is reported beside the score.
+Texts are read with A-Z as a-z, white space as blanks, and a blank at the end. A
+baseline that knows only how often each word occurs is reported beside the score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.llm import texts as T
@@ -28,10 +37,14 @@ from eventmart.llm.groups import whole_groups
 from eventmart.llm.scratch import stored
 
 DEPTH = 5
-NODES = 2_000_000
+#: How much of a token's probability comes from word frequencies.
+WEIGHTS = (1.0, 0.5, 0.1)
+#: Grams and words whose values every executor holds; the others are joined.
+COMMON_GRAMS = 2_000_000
 COMMON_WORDS = 500_000
 CHUNK = 1 << 16
-RECENT = 1 << 21
+#: Text that a task counts or scores at a time; each byte takes about a hundred on the way.
+SLICE_BYTES = 1 << 20
 
 _SPACE = T.byte_set((0x09, 0x0D), (0x20, 0x20))
 _TOKENS = ~_SPACE
@@ -60,7 +73,7 @@ def grams(part: T.Slice) -> tuple[np.ndarray, np.ndarray]:
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each gram (kind 0) and each word (kind 1) occurs, slice by slice."""
     for batch in batches:
-        for part in T.slices(T.column(batch, "text")):
+        for part in T.slices(T.column(batch, "text"), 2 * SLICE_BYTES):
             for kind, keys in enumerate((np.sort(grams(part)[0]), np.sort(T.words(part, _TOKENS).hash))):
                 first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0) if len(keys) else np.empty(0, np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -102,23 +115,27 @@ def weigh(key: np.ndarray, zeros: np.ndarray, ones: np.ndarray, depth: int, top:
         key = key & np.uint64((1 << 8 * (depth + 1)) - 1)
 
 
-def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The trees below each pair of preceding bytes."""
+def _subtrees(gram: np.ndarray, n: np.ndarray) -> Iterator[tuple[int, np.ndarray, ...]]:
+    """The levels of the trees below each pair of preceding bytes, deepest first."""
+    byte = (gram & np.uint64(0xFF)).astype(np.int64)
+    known = (1 << _BITS) | (byte[:, None] >> (8 - _BITS))
+    key = ((gram & ~np.uint64(0xFF))[:, None] | known.astype(np.uint64)).ravel()
+    bit = (byte[:, None] >> (7 - _BITS) & 1).ravel()
+    n = np.repeat(n.astype(float), 8)
+    return weigh(key, n * (1 - bit), n * bit, DEPTH, 2)
+
+
+def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes with two bytes of context, which sum up all below them."""
     for table in whole_groups(batches, "tail", 100_000):
-        gram, n = table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy().astype(float)
-        byte = (gram & np.uint64(0xFF)).astype(np.int64)
-        known = (1 << _BITS) | (byte[:, None] >> (8 - _BITS))
-        key = ((gram & ~np.uint64(0xFF))[:, None] | known.astype(np.uint64)).ravel()
-        bit = (byte[:, None] >> (7 - _BITS) & 1).ravel()
-        n = np.repeat(n, 8)
-        for depth, keys, zeros, ones, share, log_p in weigh(key, n * (1 - bit), n * bit, DEPTH, 2):
-            yield _node_batch(depth, keys, zeros, ones, share, log_p)
+        for depth, keys, zeros, ones, _, log_p in _subtrees(*_gram_counts(table)):
+            if depth == 2:
+                yield pa.RecordBatch.from_arrays([pa.array(T.signed(keys)), pa.array(zeros), pa.array(ones), pa.array(log_p)],
+                                                 names=["key", "zeros", "ones", "log_p"])
 
 
-def _node_batch(depth, keys, zeros, ones, share, log_p) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(keys), depth, np.int32)), pa.array(T.signed(keys)), pa.array(zeros), pa.array(ones),
-         pa.array(share), pa.array(log_p)], names=["depth", "key", "zeros", "ones", "share", "log_p"])
+def _gram_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy()
 
 
 class HashTable:
@@ -150,34 +167,20 @@ class HashTable:
 
 
 class ContextTree:
-    """Known contexts with the probability of a one, and the share of each context's own estimate."""
+    """Known contexts with the probabilities of both bits, and the share of each context's own estimate."""
 
-    def __init__(self, nodes: pa.Table):
-        depth, key, one, share = (nodes.column(c).to_numpy() for c in ("depth", "key", "one", "share"))
-        self.table = HashTable(_node_keys(depth.astype(np.uint64), key.view(np.uint64)), one=one, share=share)
-        self.recent: tuple[np.ndarray, np.ndarray] | None = None
+    def __init__(self, levels: list[tuple[int, np.ndarray, ...]]):
+        self.levels = levels
+        none = np.empty(0)
+        zeros, ones, share = (np.concatenate([none, *(level[i] for level in levels)]) for i in (2, 3, 4))
+        keys = [_node_keys(np.uint64(depth), key) for depth, key, *_ in levels]
+        # Both are kept, as the rarer one may be too small to be told from the other's distance to 1.
+        self.table = HashTable(np.concatenate([none.astype(np.uint64), *keys]), zero=(zeros + 0.5) / (zeros + ones + 1),
+                               one=(ones + 0.5) / (zeros + ones + 1), share=share)
 
     def log_probability(self, gram: np.ndarray) -> np.ndarray:
-        """The decimal logarithm of the probability of each gram's last byte, given those before it.
-
-        Results are remembered, as most grams of a text occurred in the texts before.
-        """
-        if self.recent is None:
-            self.recent = np.zeros(RECENT, np.uint64), np.zeros(RECENT)
-        keys, values = self.recent
-        at = (T.mix(gram) % np.uint64(RECENT)).astype(np.int64)
-        out = values[at]
-        new = np.flatnonzero(keys[at] != gram)
-        stands, which = distinct(gram[new])
-        stands = new[stands]
-        found = [self._mixture(gram[stands[i:i + CHUNK]]) for i in range(0, len(stands), CHUNK)]
-        if found:
-            found = np.concatenate(found)
-            out[new] = found[which]
-            # Of grams that share a place one stays; key and value come from the same one.
-            place, last = np.unique(at[stands], return_index=True)
-            keys[place], values[place] = gram[stands[last]], found[last]
-        return out
+        """The decimal logarithm of the probability of each gram's last byte, given those before it."""
+        return np.concatenate([np.empty(0), *(self._mixture(gram[i:i + CHUNK]) for i in range(0, len(gram), CHUNK))])
 
     def _mixture(self, gram: np.ndarray) -> np.ndarray:
         byte = (gram & np.uint64(0xFF)).astype(np.int64)
@@ -190,8 +193,8 @@ class ContextTree:
             keys = (context[:, None] | known).ravel()[active]
             found, at = self.table.find(_node_keys(np.uint64(depth), keys))
             active = active[found]
-            one, share = self.table.values["one"][at], self.table.values["share"][at]
-            last[active] = np.where(bit[active], one, 1 - one)
+            zero, one, share = (self.table.values[name][at] for name in ("zero", "one", "share"))
+            last[active] = np.where(bit[active], one, zero)
             mixed[active] += rest[active] * share * last[active]
             rest[active] *= 1 - share
         return np.log10(mixed + rest * last).reshape(-1, 8).sum(axis=1)
@@ -221,97 +224,173 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(chosen), (np.cumsum(chosen) - 1)[stands]
 
 
-def learn(counts: DataFrame, nodes: int = NODES) -> ContextTree:
-    """The context tree of all counted grams, with its most frequent nodes."""
-    weighted = stored(
-        counts.where("kind = 0").withColumn("tail", F.shiftright("key", 8).bitwiseAND(0xFFFF))
-        .repartition("tail").sortWithinPartitions("tail")
-        .mapInArrow(_nodes, "depth int, key long, zeros double, ones double, share double, log_p double"), "contexts")
+def _by_tail(grams: DataFrame) -> DataFrame:
+    """Grams with the same two preceding bytes together."""
+    return grams.withColumn("tail", F.shiftright("key", 8).bitwiseAND(0xFFFF)).repartition("tail").sortWithinPartitions("tail")
+
+
+def learn(counts: DataFrame) -> ContextTree:
+    """The top of the context tree of all counted grams: contexts of one byte and of none.
+
+    Its weights take all deeper contexts into account; `answers` adds those.
+    """
     # Two bytes of context have at most 65,536 values, so the top of the tree is small.
-    upper = weighted.where("depth = 2").select("key", "zeros", "ones", "log_p").toArrow()
-    key, *columns = (upper.column(c).to_numpy() for c in ("key", "zeros", "ones", "log_p"))
-    tops = [_node_batch(*level) for level in weigh(key.view(np.uint64) & np.uint64(0xFFFF), columns[0], columns[1],
-                                                   1, 0, columns[2])] if len(key) else []
-    top = weighted.sparkSession.createDataFrame(pa.Table.from_batches(tops)) if tops else weighted.limit(0)
-    size = F.least(F.col("zeros") + F.col("ones"), F.lit(10_000)).cast("int")
-    least, room = 10_001, nodes
-    for row in sorted(weighted.groupBy(size.alias("n")).count().collect(), reverse=True):
+    roots = _by_tail(counts.where("kind = 0").select("key", "n")) \
+        .mapInArrow(_roots, "key long, zeros double, ones double, log_p double").toArrow()
+    key, zeros, ones, log_p = (roots.column(c).to_numpy() for c in ("key", "zeros", "ones", "log_p"))
+    return ContextTree(list(weigh(key.view(np.uint64) & np.uint64(0xFFFF), zeros, ones, 1, 0, log_p)) if len(key) else [])
+
+
+def answers(counts: DataFrame, top: Broadcast, asked: DataFrame) -> DataFrame:
+    """The logarithm of the probability of each asked gram (`key`) by the whole context tree: key and value."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "tail", 100_000):
+            gram, n = _gram_counts(table)
+            wanted, counted = gram[n == 0], n > 0
+            if len(wanted):
+                below = _subtrees(gram[counted], n[counted]) if counted.any() else []
+                log_p = ContextTree([*top.value, *below]).log_probability(wanted)
+                yield pa.RecordBatch.from_arrays([pa.array(T.signed(wanted)), pa.array(log_p)], names=["key", "value"])
+
+    grams = counts.where("kind = 0").select("key", "n").unionByName(asked.select("key", F.lit(0).cast("long").alias("n")))
+    return _by_tail(grams).mapInArrow(answer, "key long, value double")
+
+
+def _most_frequent(counts: DataFrame, room: int) -> DataFrame:
+    """The rows with the highest counts `n`, as far as all rows of about the same count have room."""
+    size, least = F.floor(8 * F.log2("n")), None
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
         room -= row["count"]
         if room < 0:
             break
-        least = row["n"]
-    chosen = weighted.where((F.col("zeros") + F.col("ones")) >= least).unionByName(top)
-    return ContextTree(chosen.select(
-        F.col("depth").cast("tinyint").alias("depth"), "key", F.col("share").cast("float").alias("share"),
-        ((F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).cast("float").alias("one")).toArrow())
+        least = row["size"]
+    return counts.where(size >= least if least is not None else F.lit(False))
 
 
 def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                nodes: int = NODES, common_words: int = COMMON_WORDS) -> DataFrame:
+                common_grams: int = COMMON_GRAMS, common_words: int = COMMON_WORDS) -> DataFrame:
     """Scores of all documents by a model of the training documents.
 
     Columns: the id, n_tokens, n_known, train_tokens, base_score, score and
-    bits_per_byte. Scores are decimal logarithms of probabilities. Tokens are
+    bits_per_byte (by the context tree alone). Scores are decimal logarithms of probabilities. Tokens are
     words and one end for each text; n_known of them occur in training. The
     baseline gives each token its training frequency with one added. Null texts
-    read as empty ones, which only have an end. Without training documents
-    every byte is equally likely.
+    read as empty ones, which only have an end. `common_grams` and `common_words`
+    say how much is looked up without a join; they do not change the scores.
     """
     spark = documents.sparkSession
-    counts = stored(training.select(F.col(text_col).alias("text"))
-                    .mapInArrow(_counts, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")),
-                    "counts")
+    text = F.concat(F.coalesce(F.col(text_col), F.lit("")), F.lit(" ")).alias("text")
+    counts = stored(training.select(text).mapInArrow(_counts, "kind int, key long, n long")
+                    .groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
     ends = training.count()
     words = counts.where("kind = 1").select("key", "n")
     tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, types = tokens + ends, types + (ends > 0)
-    common = words.orderBy(F.desc("n"), "key").limit(common_words).toArrow()
-    model = spark.sparkContext.broadcast((
-        learn(counts, nodes), HashTable(common.column("key").to_numpy().view(np.uint64), n=common.column("n").to_numpy())))
-
-    source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    log_total = float(np.log10(tokens + types + 1))
+    top = spark.sparkContext.broadcast(learn(counts).levels)
+    common = [_most_frequent(words, common_words).withColumnRenamed("n", "value").toArrow(),
+              answers(counts, top, _most_frequent(counts.where("kind = 0"), common_grams)).toArrow()]
+    tables = spark.sparkContext.broadcast([
+        HashTable(c.column("key").to_numpy().view(np.uint64), value=c.column("value").to_numpy()) for c in common])
+
+    source = documents.select(F.col(id_col).alias("id"), text)
     kind = source.schema["id"].dataType.simpleString()
-    scored = stored(source.mapInArrow(_scoring(model, ends, float(np.log10(tokens + types + 1))),
-                                      f"id {kind}, n_tokens long, n_known long, base_score double, score double, "
-                                      "n_bytes long, rare array<long>"), "scores").withColumn("row", F.monotonically_increasing_id())
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key") \
-        .groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
-    return scored.join(rare, "row", "left").select(
+    scored = stored(source.mapInArrow(
+        _scoring(tables, ends, log_total),
+        f"id {kind}, n_tokens long, n_known long, base_score double, spelled double, mixed array<double>, n_bytes long, "
+        "open array<struct<token: int, kind: int, key: long, log_p: double, n: long>>")
+        .withColumn("row", F.monotonically_increasing_id()), "scores")
+    parts = scored.select("row", F.inline("open"))
+    values = answers(counts, top, parts.where("kind = 0").select("key").distinct()).select(F.lit(0).alias("kind"), "key", "value") \
+        .unionByName(words.select(F.lit(1).alias("kind"), "key", F.col("n").cast("double").alias("value")))
+    value = F.coalesce("value", F.lit(0.0))
+    base = F.log10(F.col("n") + 1) - log_total
+    completed = parts.join(values, ["kind", "key"], "left").repartition("row").groupBy("row", "token").agg(
+        F.sum(F.col("log_p") + F.when(F.col("kind") == 0, value).otherwise(0.0)).alias("log_p"),
+        F.sum(F.col("n") + F.when(F.col("kind") == 1, value).otherwise(0.0)).alias("n")) \
+        .groupBy("row").agg(F.count_if(F.col("n") > 0).alias("more_known"), F.sum(base).alias("more_base"), F.sum("log_p").alias("more_spelled"), F.array(*(
+            F.sum(F.log10(weight * F.pow(F.lit(10.0), base) + (1 - weight) * F.pow(F.lit(10.0), "log_p")))
+            for weight in WEIGHTS)).alias("more_mixed"))
+    return scored.join(completed, "row", "left").withColumn("score", _mean_probability([
+        F.col("mixed")[i] + F.coalesce(F.col("more_mixed")[i], F.lit(0.0)) for i in range(len(WEIGHTS))])).select(
         F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score",
-        (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))
+        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "score",
+        (-(F.col("spelled") + F.coalesce("more_spelled", F.lit(0.0))) * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))
+
 
+def _mean_probability(logs: list[Column]) -> Column:
+    """The decimal logarithm of the mean of probabilities that may be too small for a number."""
+    most = F.greatest(*logs)
+    return most + F.log10(reduce(Column.__add__, [F.pow(F.lit(10.0), log - most) for log in logs]) / len(logs))
 
-def _scoring(model, ends: int, log_total: float) -> Callable:
-    """Scores by the tree and the common words; the other words of each text are left for a join."""
+
+def _scoring(tables: Broadcast, ends: int, log_total: float) -> Callable:
+    """Sums over the tokens of which all is known here; the parts of the others are left open for a join."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, common = model.value
         for batch in batches:
-            for part in T.slices(T.column(batch, "text")):
+            for part in T.slices(T.column(batch, "text"), SLICE_BYTES):
                 rows = part.last - part.first
-                gram, row = grams(part)
-                stands, which = distinct(gram)
-                scores = np.bincount(row, tree.log_probability(gram[stands])[which], rows)
                 words = T.words(part, _TOKENS)
-                known, at = common.find(words.hash)
-                base = np.bincount(words.row[known], np.log10(common.values["n"][at] + 1.0), rows)
-                rare = np.ones(len(words.hash), bool)
-                rare[known] = False
-                n_tokens = np.diff(words.bounds) + 1
-                bounds = np.concatenate([[0], np.cumsum(rare)])[words.bounds]
+                bounds = words.bounds + np.arange(rows + 1)  # each row has its words and one end
+                row = np.repeat(np.arange(rows), np.diff(bounds))
+                n, log_p, is_open, entries = _tokens(part, words, bounds, *tables.value)
+                n[bounds[1:] - 1] = ends
+                base, closed = np.log10(n + 1.0) - log_total, ~is_open
+                own, base_known, log_p_known = row[closed], base[closed], log_p[closed]
+                # A slice without closed tokens has sums of whole numbers, unless they are cast.
+                base_score, spelled, *mixed = (np.bincount(own, x, rows).astype(float) for x in (
+                    base_known, log_p_known, *(np.log10(w * 10 ** base_known + (1 - w) * 10 ** log_p_known) for w in WEIGHTS)))
+                token, kind, key = entries
+                first = np.diff(token, prepend=-1) != 0  # carries what is known of the token
+                fields = [pa.array((token - bounds[row[token]]).astype(np.int32)), pa.array(kind), pa.array(T.signed(key)),
+                          pa.array(np.where(first, log_p[token], 0.0)), pa.array(np.where(first, n[token], 0))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(part.first, rows), pa.array(n_tokens),
-                     pa.array(np.bincount(words.row[known], minlength=rows) + (ends > 0)),
-                     pa.array(base + np.log10(ends + 1.0) - n_tokens * log_total), pa.array(scores),
-                     pa.array(np.diff(part.bounds) + 1),
-                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(T.signed(words.hash[rare])))],
-                    names=["id", "n_tokens", "n_known", "base_score", "score", "n_bytes", "rare"])
+                    [batch.column("id").slice(part.first, rows), pa.array(np.diff(bounds)),
+                     pa.array(np.bincount(row[closed & (n > 0)], minlength=rows)),
+                     pa.array(base_score), pa.array(spelled),
+                     pa.FixedSizeListArray.from_arrays(pa.array(np.stack(mixed, 1).ravel()), len(WEIGHTS))
+                     .cast(pa.list_(pa.float64())), pa.array(np.diff(part.bounds)),
+                     pa.ListArray.from_arrays(pa.array(np.searchsorted(token, bounds), pa.int32()), pa.StructArray.from_arrays(
+                         fields, names=["token", "kind", "key", "log_p", "n"]))],
+                    names=["id", "n_tokens", "n_known", "base_score", "spelled", "mixed", "n_bytes", "open"])
 
     return score
 
 
+def _tokens(part: T.Slice, words: T.Words, bounds: np.ndarray, common_words: HashTable, common_grams: HashTable):
+    """Each token's training count and log probability by the tree, whether parts of it are open, and these parts.
+
+    A word's grams are its own and those of the blanks behind it; a text's first
+    token also has the blanks before it.
+    """
+    gram, row = grams(part)
+    begun = np.cumsum(np.bincount(words.starts, minlength=len(part.data))) - 1
+    byte_row = row[:len(part.data)]
+    token = np.concatenate([np.maximum(begun, words.bounds[byte_row]) + byte_row, bounds[1:] - 1])
+    stands, which = distinct(gram)
+    found, at = common_grams.find(gram[stands])
+    value = np.full(len(stands), np.nan)
+    value[found] = common_grams.values["value"][at]
+    value = value[which]
+    rare = np.flatnonzero(np.isnan(value))
+    value[rare] = 0.0
+    log_p = np.bincount(token, value, bounds[-1])
+
+    n, unseen = np.zeros(bounds[-1], np.int64), np.ones(len(words.hash), bool)
+    found, at = common_words.find(words.hash)
+    place = np.arange(len(words.hash)) + words.row
+    n[place[found]], unseen[found] = common_words.values["value"][at], False
+    parts = np.concatenate([token[rare], place[unseen]])
+    order = np.argsort(parts, kind="stable")
+    kind = np.repeat(np.array([0, 1], np.int32), [len(rare), int(unseen.sum())])[order]
+    is_open = np.zeros(bounds[-1], bool)
+    is_open[parts] = True
+    return n, log_p, is_open, (parts[order], kind, np.concatenate([gram[rare], words.hash[unseen]])[order])
+
+
 def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document by a model of the six sevenths that are not held out."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")

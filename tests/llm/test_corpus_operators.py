@@ -248,6 +248,20 @@ def test_contexts_beat_word_frequencies(spark, data_root):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_unknown_words_do_not_sink_a_text(spark):
+    rows = [(i, "the cat sat on the mat and the dog sat on the cat") for i in range(20)]
+    # Keys made up for the test.
+    rows += [(20, 'the key "2abc3ff2ca8fb1e4c565a0eb63815530a948bdde" sat'), (21, "ÑCICORR!! " * 30), (22, None), (23, " \n ")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for row in language_model.score_texts(documents, documents.where("doc_id < 20")).collect():
+        assert row.base_score - 0.5 < row.score < 0
+
+
+def test_rare_bits_keep_a_probability():
+    levels = [(0, np.array([1], np.uint64), np.array([1e12]), np.array([0.0]), np.array([1.0]))]
+    assert np.isfinite(language_model.ContextTree(levels).log_probability(np.array([0x80], np.uint64))).all()
+
+
 PAGE = """<html><head><title>t</title><script>var a="</div>"</script></head><body><nav><a href=x>Menu</a></nav>
 <div class="post-{n}"><p>First &amp; <b>bold</b>\n text {n}.<p>Second<br>line of running text that is long enough.
 <div class="comments"><p>A reader says hello</div></div><aside>More</aside><footer>&copy; us</footer></body></html>"""
