@@ -262,6 +262,16 @@ def test_rare_bits_keep_a_probability():
     assert np.isfinite(language_model.ContextTree(levels).log_probability(np.array([0x80], np.uint64))).all()
 
 
+def test_every_context_counts_whatever_is_looked_up_without_a_join(documents):
+    training = documents.where("doc_id % 3 > 0")
+    want = {r.doc_id: r for r in language_model.score_texts(documents, training).collect()}
+    for room in (0, 300):
+        got = language_model.score_texts(documents, training, common_grams=room, common_words=room // 10).collect()
+        assert len(got) == len(want)
+        for row in got:
+            assert tuple(row) == pytest.approx(tuple(want[row.doc_id]))
+
+
 PAGE = """<html><head><title>t</title><script>var a="</div>"</script></head><body><nav><a href=x>Menu</a></nav>
 <div class="post-{n}"><p>First &amp; <b>bold</b>\n text {n}.<p>Second<br>line of running text that is long enough.
 <div class="comments"><p>A reader says hello</div></div><aside>More</aside><footer>&copy; us</footer></body></html>"""
