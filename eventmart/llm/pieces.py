@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from eventmart.llm import texts as T
 
 N_BEST = 3
+#: Text that a task encodes at a time; each byte takes about a hundred on the way.
+SLICE_BYTES = 1 << 20
 BYTE_SCORE = -1e10
 
 _EXACT = np.arange(256)
@@ -187,18 +189,27 @@ def _segments(part: T.Slice, joins: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return starts, np.append(starts[1:], len(x))
 
 
-def _combined(options: list[list[float]], n: int) -> list[float]:
-    """The `n` least sums of one loss from each list."""
-    sums = [0.0]
+def _combined(options: list[list[float]], n: int) -> list[tuple[float, tuple[int, ...]]]:
+    """The `n` least sums of one loss from each list, and which loss of each list they take."""
+    sums: list[tuple[float, tuple[int, ...]]] = [(0.0, ())]
     for losses in options:
-        sums = sorted(a + b for a in sums for b in losses)[:n]
+        sums = sorted((a + b, (*taken, i)) for a, taken in sums for i, b in enumerate(losses))[:n]
     return sums
 
 
+def _nested(rows: list[list[np.ndarray]]) -> pa.ListArray:
+    """Lists of id sequences as an Arrow column."""
+    flat = [ids for row in rows for ids in row]
+    inner = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, flat)]), pa.int32()),
+                                     pa.array(np.concatenate([np.empty(0, np.int32), *flat]), pa.int32()))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), inner)
+
+
 def encode(documents: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text",
            n: int = N_BEST) -> DataFrame:
-    """One row per document: id, ids (of its best segmentation), scores (of its `n` best ones, falling) and intact.
+    """One row per document: id, ids (of its best segmentation), scores (of its `n` best ones, falling), intact and others.
 
+    `others` has the ids of the second to `n`-th best segmentation.
     `intact` says that decoding the ids gives back the text. Null texts read
     as empty ones, which have a single blank to encode. Texts with fewer than
     `n` segmentations have fewer scores.
@@ -207,23 +218,22 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id",
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in T.slices(batch.column("text")):
-                ids, bounds, scores, intact = _encode_slice(part, shared.value, n)
+            for part in T.slices(batch.column("text"), SLICE_BYTES):
+                ids, others, scores, intact = _encode_slice(part, shared.value, n)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(part.first, part.last - part.first),
-                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())),
-                     pa.array(scores, pa.list_(pa.float64())), pa.array(intact)],
-                    names=["id", "ids", "scores", "intact"])
+                    [batch.column("id").slice(part.first, part.last - part.first), ids,
+                     pa.array(scores, pa.list_(pa.float64())), pa.array(intact), _nested(others)],
+                    names=["id", "ids", "scores", "intact", "others"])
 
     source = documents.select(F.col(id_col).alias("id"),
                               F.concat(F.lit(" "), F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(encoded, f"id {kind}, ids array<int>, scores array<double>, intact boolean") \
+    return source.mapInArrow(encoded, f"id {kind}, ids array<int>, scores array<double>, intact boolean, others array<array<int>>") \
         .withColumnRenamed("id", id_col)
 
 
 def _encode_slice(part: T.Slice, vocabulary: Vocabulary, n: int):
-    """Ids of all rows, where each row's begin, the best scores, and whether the ids give back the text."""
+    """The best ids of all rows, the other segmentations, the scores of all, and whether the ids give back the text."""
     starts, ends = _segments(part, vocabulary.joins)
     _, first, which = np.unique(T.span_hashes(part.data, starts, ends, _EXACT), return_index=True, return_inverse=True)
     sizes = ends[first] - starts[first]
@@ -231,25 +241,40 @@ def _encode_slice(part: T.Slice, vocabulary: Vocabulary, n: int):
     offsets = np.concatenate([[0], np.cumsum(lattice.counts)])
     ids = _gather(lattice.ids, offsets[which], lattice.counts[which])
     rows = np.searchsorted(starts, part.bounds)
-    bounds = np.concatenate([[0], np.cumsum(lattice.counts[which])])[rows]
+    cuts = np.concatenate([[0], np.cumsum(lattice.counts[which])])
     totals, gaps = T.row_sums(lattice.best[which], rows), lattice.gap[which]
     decoded = _gather(vocabulary.data, vocabulary.offsets[ids], vocabulary.sizes[ids])
     same = len(decoded) == len(part.data)
-    scores, intact, searched = [], [], {}
+    scores, intact, others, searched = [], [], [], {}
     for row, total in enumerate(totals.tolist()):
         low, high = rows[row], rows[row + 1]
         # The n best segmentations differ from the best one only in the n - 1 segments that lose least by it.
-        near = np.argpartition(gaps[low:high], n - 1)[:n - 1] if high - low >= n else np.arange(high - low)
+        near = np.sort(np.argpartition(gaps[low:high], n - 1)[:n - 1]) if high - low >= n else np.arange(high - low)
+        near = (near + low).tolist()
         options = []
-        for i in (near + low).tolist():
+        for i in near:
             if (own := searched.get(which[i])) is None:
                 found = vocabulary.n_best(part.data[starts[i]:ends[i]].tobytes(), n)
-                own = searched[which[i]] = [found[0][0] - score for score, _ in found]
+                # Of equally good segmentations the one already chosen comes first.
+                best = tuple(ids[cuts[i]:cuts[i + 1]].tolist())
+                own = searched[which[i]] = [(0.0, best), *((found[0][0] - score, other) for score, other in found if other != best)][:n]
             options.append(own)
-        scores.append([total - loss for loss in _combined(options, n)])
+        combined = _combined([[loss for loss, _ in own] for own in options], n)
+        scores.append([total - loss for loss, _ in combined])
+        others.append([_exchanged(ids, cuts, low, high, {i: own[k][1] for i, own, k in zip(near, options, taken) if k})
+                       for _, taken in combined[1:]])
         a, b = part.bounds[row], part.bounds[row + 1]
         intact.append(bool(same and np.array_equal(decoded[a:b], part.data[a:b])))
-    return ids, bounds, scores, intact
+    return pa.ListArray.from_arrays(pa.array(cuts[rows], pa.int32()), pa.array(ids, pa.int32())), others, scores, intact
+
+
+def _exchanged(ids: np.ndarray, cuts: np.ndarray, low: int, high: int, changes: dict[int, tuple[int, ...]]) -> np.ndarray:
+    """The ids of the segments from `low` to `high`, some of them segmented in another way."""
+    parts, at = [], cuts[low]
+    for i, other in changes.items():
+        parts += [ids[at:cuts[i]], np.array(other, np.int32)]
+        at = cuts[i + 1]
+    return np.concatenate([*parts, ids[at:cuts[high]]])
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:

@@ -223,6 +223,16 @@ def test_n_best_segmentations_match_brute_force(vocabulary, text):
     assert scores[0] == pytest.approx(sorted(every(0), reverse=True)[:3]) and intact == [True]
 
 
+def test_every_segmentation_of_the_n_best_is_given(documents, corpus, vocabulary):
+    texts = dict(corpus)
+    for row in pieces.encode(documents, vocabulary).collect():
+        every = [row.ids, *row.others]
+        assert len(every) == len(row.scores) == len({tuple(ids) for ids in every})
+        for ids, score in zip(every, row.scores):
+            assert vocabulary.decode(np.array(ids))[1:].decode() == (texts[row.doc_id] or "")
+            assert vocabulary.scores[ids].sum() == pytest.approx(score)
+
+
 def test_language_model_baseline_and_normalisation(documents, corpus):
     training = documents.where("doc_id % 3 > 0")
     got = {r.doc_id: r for r in language_model.score_texts(documents, training, common_words=5).collect()}
