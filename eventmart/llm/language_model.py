@@ -43,8 +43,8 @@ WEIGHTS = (1.0, 0.5, 0.1)
 COMMON_GRAMS = 2_000_000
 COMMON_WORDS = 500_000
 CHUNK = 1 << 16
-#: Text that a task counts or scores at a time; each byte takes about a hundred on the way.
-SLICE_BYTES = 1 << 20
+#: Text that a task scores at a time, and half of what it counts; each byte takes about a hundred on the way.
+SLICE_BYTES = 1 << 19
 
 _SPACE = T.byte_set((0x09, 0x0D), (0x20, 0x20))
 _TOKENS = ~_SPACE
@@ -63,11 +63,12 @@ def grams(part: T.Slice) -> tuple[np.ndarray, np.ndarray]:
     padded = np.full(len(row) + (len(lengths) + 1) * DEPTH, _END, np.uint64)
     at = np.arange(len(row)) + (row + 1) * DEPTH
     padded[at] = _READ[part.data]
-    every = np.concatenate([at, part.bounds[1:] + np.arange(1, len(lengths) + 1) * DEPTH])
-    out = padded[every].copy()
+    out = padded.copy()
     for i in range(1, DEPTH + 1):
-        out |= padded[every - i] << np.uint64(8 * i)
-    return out, np.concatenate([row, np.arange(len(lengths), dtype=np.int32)])
+        padded <<= np.uint64(8)
+        out[i:] |= padded[:-i]
+    every = np.concatenate([at, part.bounds[1:] + np.arange(1, len(lengths) + 1) * DEPTH])
+    return out[every], np.concatenate([row, np.arange(len(lengths), dtype=np.int32)])
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

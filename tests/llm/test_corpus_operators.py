@@ -8,10 +8,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventmart.llm import (
@@ -272,6 +274,19 @@ def test_rare_bits_keep_a_probability():
     assert np.isfinite(language_model.ContextTree(levels).log_probability(np.array([0x80], np.uint64))).all()
 
 
+def test_counting_grams_takes_little_memory():
+    rng = random.Random(3)
+    texts = pa.array([" ".join(prose(rng, 400)) for _ in range(2000)])
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    assert texts.nbytes > 4 << 20
+    tracemalloc.start()
+    try:
+        assert sum(len(counted) for counted in language_model._counts(iter([batch]))) > 0
+        assert tracemalloc.get_traced_memory()[1] < 110 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_every_context_counts_whatever_is_looked_up_without_a_join(documents):
     training = documents.where("doc_id % 3 > 0")
     want = {r.doc_id: r for r in language_model.score_texts(documents, training).collect()}
