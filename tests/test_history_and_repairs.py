@@ -113,3 +113,25 @@ def test_salvage_loads_the_sound_lines_and_keeps_the_others(spark, tmp_path):
         assert {r.id for r in wh.read("repos").collect()} == {10} and {r.id for r in wh.read("users").collect()} == {1, 3}
     clean = archive_of(spark, tmp_path / "clean", event_line(1))
     assert J.salvage_day(clean, wh, D).count() == 0 and wh.facts().count() == 1
+
+
+def test_salvage_reads_and_parses_each_line_once(spark, tmp_path):
+    lines = [event_line(i, actor=i % 3) for i in range(20)] + ['{"id": "5", "ty']
+    source = archive_of(spark, tmp_path / "lines", *lines)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    class CountedTable(ArchiveTable):
+        def lines(self, spark, day=None):
+            return source.lines(spark, day).mapInArrow(counted, "archive_file string, line string")
+
+        def file_names(self, spark, day):
+            return source.file_names(spark, day)
+
+    wh = warehouse_with(spark, str(tmp_path / "wh"), facts_frame(spark, []))
+    assert J.salvage_day(CountedTable(source.path), wh, D).count() == 1
+    assert read.value == len(lines) and wh.facts().count() == 20
