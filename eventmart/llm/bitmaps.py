@@ -97,6 +97,6 @@ def _packed(bits: DataFrame) -> np.ndarray:
     chunks = bits.repartition("chunk").sortWithinPartitions("chunk") \
         .mapInArrow(_bitmap_chunks, "chunk long, bits binary").toArrow()
     bitmap = np.zeros((BITS // _CHUNK, _CHUNK // 8), np.uint8)
-    for chunk, bits in zip(chunks.column("chunk").to_pylist(), chunks.column("bits").to_pylist()):
-        bitmap[chunk] = np.frombuffer(bits, np.uint8)
+    for chunk, bits in zip(chunks.column("chunk").to_pylist(), chunks.column("bits")):
+        bitmap[chunk] = np.frombuffer(bits.as_buffer(), np.uint8)
     return bitmap.ravel()

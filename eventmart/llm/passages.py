@@ -434,6 +434,7 @@ def _exact_copies(source: DataFrame, kind: str, repeated: Broadcast) -> DataFram
     windows = stored(source.mapInArrow(_span_rows(bits, True), f"{columns} array<long>").join(edges, ["span", "id"])
                      .select("id", "version", "first", F.posexplode("windows").alias("i", "window"))
                      .select("window", "id", "version", (F.col("first") + F.col("i")).alias("first")), "windows")
+    bits.destroy()
     holders = windows.groupBy("window").agg(F.min("id").alias("source"), F.max("id").alias("last_id")) \
         .where("source < last_id").select("window", "source")
     single = windows.join(holders, "window").where("id > source") \
@@ -461,6 +462,8 @@ def shared_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str
     copies = exact.groupBy("id", "version").agg(F.collect_list(F.struct("first", "last")).alias("copies"))
     found = stored(source.join(copies, ["id", "version"], "left")
                    .mapInArrow(_seed_rows(repeated), f"seed long, id {kind}, at int, around long"), "short-seeds")
+    # All that needs the bitmap is stored; Spark's driver would keep it until it happens to collect its garbage.
+    repeated.destroy()
     firsts = found.groupBy("seed").agg(F.min(F.struct("id", "at", "around")).alias("first"), F.max("id").alias("last_id")) \
         .where("first.id < last_id").select("seed", F.col("first.id").alias("source"), F.col("first.at").alias("source_at"),
                                             F.col("first.around").alias("source_around"))

@@ -25,6 +25,8 @@ SAMPLE = 3000
 DIRECTIONS = 64
 NEIGHBOURS = 15
 BLOCK_ROWS = 1024
+#: Rows whose characters are counted at a time, as the counts take far more memory than the features.
+COUNTED_ROWS = 128
 
 #: 64 character classes: a-z, A-Z as one, digits as one, each ASCII sign, white space, others.
 _CLASSES = np.full(256, 63, np.int64)
@@ -43,8 +45,17 @@ def features(part: T.Slice) -> np.ndarray:
     """Logarithmic counts of each row's character pairs; its repetitiveness weighs as much as all of them."""
     rows = part.last - part.first
     out = np.zeros((rows, FEATURES), np.float32)
-    if not len(part.data):
-        return out
+    for first in range(0, rows, COUNTED_ROWS):
+        bounds = part.bounds[first:first + COUNTED_ROWS + 1]
+        own = T.Slice(first, first + len(bounds) - 1, part.data[bounds[0]:bounds[-1]], bounds - bounds[0])
+        if len(own.data):
+            _count(own, out[own.first:own.last])
+    return out
+
+
+def _count(part: T.Slice, out: np.ndarray) -> None:
+    """Fill in the features of a few rows."""
+    rows = len(out)
     classes = _CLASSES[part.data]
     row = np.repeat(np.arange(rows), np.diff(part.bounds))
     pair = row[:-1] * PAIRS + classes[:-1] * 64 + classes[1:]
@@ -56,7 +67,6 @@ def features(part: T.Slice) -> np.ndarray:
     share = T.row_sums(again, words.bounds) / np.maximum(np.diff(words.bounds), 1)
     step = np.minimum(np.ceil(share * 16), 7).astype(np.int64)
     out[np.arange(rows), PAIRS + step] = np.linalg.norm(out, axis=1)
-    return out
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -64,18 +74,20 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 class NeighbourModel:
-    """Labelled documents in latent space."""
+    """Labelled documents in latent space. The sample is weighted in place, so that it is held once."""
 
     def __init__(self, sample: np.ndarray, labels: np.ndarray, directions: int, neighbours: int):
         self.neighbours, self.labels = min(neighbours, len(labels)), labels.astype(np.float32)
         self.weights = np.log((1 + len(sample)) / (1 + np.count_nonzero(sample, axis=0))).astype(np.float32) + 0.1
-        weighted = _unit(sample * self.weights)
+        for first in range(0, len(sample), COUNTED_ROWS):
+            block = sample[first:first + COUNTED_ROWS]
+            block[:] = _unit(block * self.weights)
         # Block power iteration finds the leading right singular vectors.
         basis = np.random.default_rng(7).standard_normal((sample.shape[1], directions)).astype(np.float32)
         for _ in range(8):
-            basis = np.linalg.qr(weighted.T @ (weighted @ basis))[0]
+            basis = np.linalg.qr(sample.T @ (sample @ basis))[0]
         self.basis = basis
-        self.vectors = _unit(weighted @ basis)
+        self.vectors = _unit(sample @ basis)
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """The share of the nearest neighbours' similarity that speaks for label 1."""
@@ -95,10 +107,12 @@ def learn(documents: DataFrame, labels: DataFrame, label_col: str, id_col: str =
               for value in (0, 1)]
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
         .join(F.broadcast(chosen[0].union(chosen[1])), "id").select("text", "label") \
-        .mapInArrow(_labelled_features, "features binary, label int").limit(2 * sample).toPandas()
-    if rows.empty:
+        .mapInArrow(_labelled_features, "features binary, label int").limit(2 * sample).toArrow()
+    if not len(rows):
         return None
-    matrix = np.stack([np.frombuffer(x, np.float16) for x in rows["features"]]).astype(np.float32)
+    matrix = np.empty((len(rows), FEATURES), np.float32)
+    for i, own in enumerate(rows.column("features")):
+        matrix[i] = np.frombuffer(own.as_buffer(), np.float16)
     return NeighbourModel(matrix, rows["label"].to_numpy(), directions, neighbours)
 
 

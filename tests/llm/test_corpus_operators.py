@@ -15,6 +15,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
 from eventmart.llm import (
     components,
@@ -103,6 +104,28 @@ def test_shared_passages_are_found_and_cut(documents, corpus):
     assert passages.shared_passages(empty(documents)).count() == 0
 
 
+def test_quality_needs_little_memory_beside_its_sample():
+    rng = np.random.default_rng(3)
+    sample = rng.random((2000, quality.FEATURES), np.float32)
+    texts = pa.RecordBatch.from_pydict({"text": ["some words of an invented text " * 60] * 2000})
+    tracemalloc.start()
+    model = quality.NeighbourModel(sample, rng.integers(0, 2, 2000), 8, 5)
+    learning = tracemalloc.get_traced_memory()[1]
+    tracemalloc.reset_peak()
+    scores = quality._scores(texts, "text", model)
+    scoring = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert learning < sample.nbytes and scoring < 60e6 and len(scores) == 2000
+
+
+def test_bitmaps_of_seeds_are_released(documents, monkeypatch):
+    shared, share = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda context, value: shared.append(share(context, value)) or shared[-1])
+    found = passages.shared_passages(documents)
+    assert len(shared) == 2 and not any(x._jbroadcast.isValid() for x in shared)
+    assert found.count()
+
+
 def test_copies_are_found_whoever_else_holds_their_parts(spark):
     rng = random.Random(5)
     copied = prose(rng, 50)
